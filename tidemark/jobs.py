@@ -2,8 +2,8 @@
 
 ``source_dir`` holds one flat history file per table, ``raw_<table>.parquet``, with
 every row of every delivery batch and its lineage.  Every job returns a lazy
-``DataFrame`` over the whole input; nothing is collected.  Jobs that store tables
-live in :mod:`tidemark.plans.pipeline`.
+``DataFrame`` over the whole input; nothing is collected.  The jobs at the end
+store tables (see :mod:`tidemark.plans.pipeline`) and return them read back.
 """
 
 from __future__ import annotations
@@ -25,9 +25,22 @@ from tidemark.operators.quality import (
 )
 from tidemark.plans import integrity, marts, reports
 from tidemark.plans import star as star_tables
+from tidemark.plans.pipeline import (
+    WarehouseStore,
+    refresh_from_history,
+    store_marts,
+    store_star,
+    stored_star,
+    stored_table_counts,
+    table_counts,
+)
 from tidemark.plans.silver import audit_counts
-from tidemark.plans.warehouse import Warehouse, star_marts
+from tidemark.plans.star import STAR_KEYS, STAR_LOAD_ORDER
+from tidemark.plans.warehouse import MART_NAMES, Warehouse, build_mart
 from tidemark.sources.history import read_history
+from tidemark.sources.layout import read_by_month, read_month, write_by_month
+from tidemark.sources.quarantine import write_quarantine
+from tidemark.sources.store import new_run_folder, read_table
 from tidemark.specs import (
     CUSTOMERS,
     GEOLOCATION,
@@ -230,27 +243,27 @@ def star_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_marts(_warehouse(spark, source_dir).star)["mart_sales_daily"]
+    return build_mart(_warehouse(spark, source_dir).star, "mart_sales_daily")
 
 
 def mart_seller_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_marts(_warehouse(spark, source_dir).star)["mart_seller_metrics"]
+    return build_mart(_warehouse(spark, source_dir).star, "mart_seller_metrics")
 
 
 def mart_product_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_marts(_warehouse(spark, source_dir).star)["mart_product_metrics"]
+    return build_mart(_warehouse(spark, source_dir).star, "mart_product_metrics")
 
 
 def mart_customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_marts(_warehouse(spark, source_dir).star)["mart_customer_metrics"]
+    return build_mart(_warehouse(spark, source_dir).star, "mart_customer_metrics")
 
 
 def mart_city_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_marts(_warehouse(spark, source_dir).star)["mart_city_metrics"]
+    return build_mart(_warehouse(spark, source_dir).star, "mart_city_metrics")
 
 
 def mart_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_marts(_warehouse(spark, source_dir).star)["mart_cohort"]
+    return build_mart(_warehouse(spark, source_dir).star, "mart_cohort")
 
 
 def single_seller_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,3 +320,56 @@ def classified_rows(spark: SparkSession, source_dir: str, table: str) -> DataFra
     spec = TABLES_BY_NAME[table]
     return classify(read_history(spark, source_dir, spec), spec_parsers(spec), spec.rules)
 
+
+
+# ---------------------------------------------------------------- stored tables
+# These jobs store tables in a fresh run folder under the shared checkpoint root
+# and return what they stored, read back.
+
+MONTH_SLICE = 201805
+
+
+def quarantine_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected item rows, as delivered, with stage and reasons, stored and read back."""
+    store = WarehouseStore(new_run_folder(spark, "quarantine"))
+    rejects = _warehouse(spark, source_dir).cleaned(ORDER_ITEMS).rejects
+    write_quarantine(rejects, store.quarantine(ORDER_ITEMS.name))
+    return read_table(spark, store.quarantine(ORDER_ITEMS.name))
+
+
+def star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reload all eight star tables from silver, dimensions first; row counts read back."""
+    store = WarehouseStore(new_run_folder(spark, "star"))
+    store_star(_warehouse(spark, source_dir).star, store)
+    return table_counts(spark, {name: store.star(name) for name in STAR_LOAD_ORDER})
+
+
+def mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recompute the six marts over the stored star and store them; row counts read back."""
+    store = WarehouseStore(new_run_folder(spark, "marts"))
+    store_star(_warehouse(spark, source_dir).star, store)
+    store_marts(stored_star(spark, store), store)
+    return table_counts(spark, {name: store.mart(name) for name in MART_NAMES})
+
+
+def fact_month_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order fact stored by purchase month, sorted by order id, read back."""
+    store = WarehouseStore(new_run_folder(spark, "layout"))
+    star = _warehouse(spark, source_dir).star
+    write_by_month(star.fact_order_items, store.star("fact_order_items"), STAR_KEYS["fact_order_items"])
+    write_by_month(star.fact_orders, store.star("fact_orders"), STAR_KEYS["fact_orders"])
+    return read_by_month(spark, store.star("fact_orders"))
+
+
+def fact_month_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item fact rows of May 2018, read from that month's partition of the stored fact."""
+    store = WarehouseStore(new_run_folder(spark, "slice"))
+    star = _warehouse(spark, source_dir).star
+    write_by_month(star.fact_order_items, store.star("fact_order_items"), STAR_KEYS["fact_order_items"])
+    return read_month(spark, store.star("fact_order_items"), MONTH_SLICE)
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """End-to-end refresh: bronze, silver with quarantine and audit, star, marts; stored counts."""
+    store = refresh_from_history(spark, source_dir, new_run_folder(spark, "warehouse"))
+    return stored_table_counts(spark, store)

@@ -689,6 +689,83 @@ LATEST_PER_KEY_SQL = _latest(
     "customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state, " + LINEAGE,
 )
 
+# ---------------------------------------------------------------- stored tables
+
+
+def _reason(condition: str, label: str) -> str:
+    return f"CASE WHEN {condition} THEN '{label}' END"
+
+
+_ITEM_CAST_REASONS = [
+    (_bad("order_item_id", _int("order_item_id")), "order_item_id:unparsable"),
+    (_bad("price", _dbl("price")), "price:unparsable"),
+    (_bad("freight_value", _dbl("freight_value")), "freight_value:unparsable"),
+    (_bad("shipping_limit_date", _ts("shipping_limit_date")), "shipping_limit_date:unparsable"),
+]
+_ITEM_RULE_REASONS = [
+    ("order_id IS NULL", "order_id:null"),
+    ("product_id IS NULL", "product_id:null"),
+    (f"NOT coalesce({_dbl('price')} > 0, false)", "price:bounds"),
+    (f"NOT coalesce({_dbl('freight_value')} >= 0, false)", "freight_value:bounds"),
+]
+
+
+def _reason_list(reasons) -> str:
+    items = ", ".join(_reason(c, label) for c, label in reasons)
+    return f"list_sort(list_filter([{items}], lambda x: x IS NOT NULL))"
+
+
+QUARANTINE_SINK_SQL = f"""
+SELECT * EXCLUDE (cast_reasons, rule_reasons),
+       CASE WHEN len(cast_reasons) > 0 THEN 'cast' ELSE 'rule' END AS stage,
+       CASE WHEN len(cast_reasons) > 0 THEN cast_reasons ELSE rule_reasons END AS reasons
+FROM (
+  SELECT *, {_reason_list(_ITEM_CAST_REASONS)} AS cast_reasons, {_reason_list(_ITEM_RULE_REASONS)} AS rule_reasons
+  FROM raw_order_items
+)
+WHERE len(cast_reasons) > 0 OR len(rule_reasons) > 0
+"""
+
+STAR_REFRESH_SQL = _from_star(
+    "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}"
+        for t in (
+            "dim_customer",
+            "dim_product",
+            "dim_seller",
+            "dim_location",
+            "dim_delivery",
+            "dim_reviews",
+            "fact_order_items",
+            "fact_orders",
+        )
+    )
+)
+
+MART_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM ({sql})"
+    for name, sql in (
+        ("mart_sales_daily", MART_SALES_DAILY_SQL),
+        ("mart_seller_metrics", MART_SELLER_METRICS_SQL),
+        ("mart_product_metrics", MART_PRODUCT_METRICS_SQL),
+        ("mart_customer_metrics", MART_CUSTOMER_METRICS_SQL),
+        ("mart_city_metrics", MART_CITY_METRICS_SQL),
+        ("mart_cohort", MART_COHORT_SQL),
+    )
+)
+
+FACT_MONTH_LAYOUT_SQL = _from_star(
+    """SELECT *, CAST(year(order_purchase_timestamp) * 100 + month(order_purchase_timestamp) AS INTEGER)
+              AS purchase_month
+       FROM fact_orders"""
+)
+
+FACT_MONTH_SLICE_SQL = _from_star(
+    """SELECT * FROM fact_order_items
+       WHERE order_purchase_timestamp >= TIMESTAMP '2018-05-01 00:00:00'
+         AND order_purchase_timestamp < TIMESTAMP '2018-06-01 00:00:00'"""
+)
+
 # Every job with reference SQL, by job name.
 REFERENCE_SQL: dict[str, str] = {
     "cast_standard": CAST_STANDARD_SQL,
@@ -737,4 +814,9 @@ REFERENCE_SQL: dict[str, str] = {
     "report_category_cancellations": REPORT_CATEGORY_CANCELLATIONS_SQL,
     "report_state_delivery": REPORT_STATE_DELIVERY_SQL,
     "report_monthly_orders": REPORT_MONTHLY_ORDERS_SQL,
+    "quarantine_sink": QUARANTINE_SINK_SQL,
+    "star_refresh": STAR_REFRESH_SQL,
+    "mart_refresh": MART_REFRESH_SQL,
+    "fact_month_layout": FACT_MONTH_LAYOUT_SQL,
+    "fact_month_slice": FACT_MONTH_SLICE_SQL,
 }

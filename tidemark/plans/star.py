@@ -11,7 +11,7 @@ execution picks the strategy at run time and splits skewed partitions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,42 +159,63 @@ def fact_orders(enriched: DataFrame, paid: DataFrame, reviews_dim: DataFrame) ->
     return conform(joined, "fact_orders")
 
 
-@dataclass(frozen=True)
 class Star:
-    """The eight star tables, as lazy frames or as tables read back from storage."""
+    """The eight star tables, each built (or read) on first use.
 
-    dim_customer: DataFrame
-    dim_product: DataFrame
-    dim_seller: DataFrame
-    dim_location: DataFrame
-    dim_delivery: DataFrame
-    dim_reviews: DataFrame
-    fact_order_items: DataFrame
-    fact_orders: DataFrame
+    ``source(name)`` produces one table.  Building lazily matters for latency:
+    PySpark analyzes every transformation eagerly, so constructing all eight plans
+    to use one of them would cost driver time for nothing.
+    """
+
+    def __init__(self, source: Callable[[str], DataFrame]):
+        self._source = source
+        self._tables: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._source(name)
+        return self._tables[name]
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in STAR_LOAD_ORDER}
-
-
-def build_star(
-    orders: DataFrame,
-    customers: DataFrame,
-    items: DataFrame,
-    payments: DataFrame,
-    reviews: DataFrame,
-    products: DataFrame,
-    sellers: DataFrame,
-) -> Star:
-    """All eight star tables from the silver tables."""
-    enriched = orders_enriched(orders, customers)
-    reviews_dim = conform(dim_reviews(reviews), "dim_reviews")
-    return Star(
-        dim_customer=conform(dim_customer(customers), "dim_customer"),
-        dim_product=conform(dim_product(products), "dim_product"),
-        dim_seller=conform(dim_seller(sellers), "dim_seller"),
-        dim_location=conform(dim_location(customers, sellers), "dim_location"),
-        dim_delivery=dim_delivery(orders),
-        dim_reviews=reviews_dim,
-        fact_order_items=fact_order_items(items, enriched),
-        fact_orders=fact_orders(enriched, payments_per_order(payments), reviews_dim),
-    )
+        return {name: self.table(name) for name in STAR_LOAD_ORDER}
+
+    dim_customer = property(lambda self: self.table("dim_customer"))
+    dim_product = property(lambda self: self.table("dim_product"))
+    dim_seller = property(lambda self: self.table("dim_seller"))
+    dim_location = property(lambda self: self.table("dim_location"))
+    dim_delivery = property(lambda self: self.table("dim_delivery"))
+    dim_reviews = property(lambda self: self.table("dim_reviews"))
+    fact_order_items = property(lambda self: self.table("fact_order_items"))
+    fact_orders = property(lambda self: self.table("fact_orders"))
+
+
+def build_star(silver: Callable[[str], DataFrame]) -> Star:
+    """The star over silver tables; ``silver(name)`` returns one silver table."""
+    enriched: dict[str, DataFrame] = {}
+
+    def orders_with_buyers() -> DataFrame:
+        if "orders" not in enriched:
+            enriched["orders"] = orders_enriched(silver("orders"), silver("customers"))
+        return enriched["orders"]
+
+    def build(name: str) -> DataFrame:
+        if name == "dim_customer":
+            return conform(dim_customer(silver("customers")), name)
+        if name == "dim_product":
+            return conform(dim_product(silver("products")), name)
+        if name == "dim_seller":
+            return conform(dim_seller(silver("sellers")), name)
+        if name == "dim_location":
+            return conform(dim_location(silver("customers"), silver("sellers")), name)
+        if name == "dim_delivery":
+            return dim_delivery(silver("orders"))
+        if name == "dim_reviews":
+            return conform(dim_reviews(silver("reviews")), name)
+        if name == "fact_order_items":
+            return fact_order_items(silver("order_items"), orders_with_buyers())
+        if name == "fact_orders":
+            return fact_orders(orders_with_buyers(), payments_per_order(silver("payments")), star.dim_reviews)
+        raise KeyError(name)
+
+    star = Star(build)
+    return star

@@ -51,30 +51,27 @@ class Warehouse:
     @property
     def star(self) -> Star:
         if self._star is None:
-            self._star = build_star(
-                orders=self.silver("orders"),
-                customers=self.silver("customers"),
-                items=self.silver("order_items"),
-                payments=self.silver("payments"),
-                reviews=self.silver("reviews"),
-                products=self.silver("products"),
-                sellers=self.silver("sellers"),
-            )
+            self._star = build_star(self.silver)
         return self._star
 
 
-def star_marts(star: Star) -> dict[str, DataFrame]:
-    """The six marts over one star, keyed by mart table name."""
-    seller_reviews = marts.single_seller_reviews(star.dim_reviews, star.fact_order_items)
-    product_reviews = marts.single_product_reviews(star.dim_reviews, star.fact_order_items)
-    return {
-        "mart_sales_daily": marts.sales_daily(star.fact_orders, star.fact_order_items),
-        "mart_seller_metrics": marts.seller_metrics(star.fact_order_items, seller_reviews, star.dim_delivery),
-        "mart_product_metrics": marts.product_metrics(star.fact_order_items, product_reviews, star.dim_product),
-        "mart_customer_metrics": marts.customer_metrics(star.fact_orders, star.fact_order_items),
-        "mart_city_metrics": marts.city_metrics(star.fact_orders, star.dim_delivery, star.dim_seller),
-        "mart_cohort": marts.cohort(star.fact_orders),
-    }
+def build_mart(star: Star, name: str) -> DataFrame:
+    """One of the six marts over a star, by mart table name."""
+    if name == "mart_sales_daily":
+        return marts.sales_daily(star.fact_orders, star.fact_order_items)
+    if name == "mart_seller_metrics":
+        seller_reviews = marts.single_seller_reviews(star.dim_reviews, star.fact_order_items)
+        return marts.seller_metrics(star.fact_order_items, seller_reviews, star.dim_delivery)
+    if name == "mart_product_metrics":
+        product_reviews = marts.single_product_reviews(star.dim_reviews, star.fact_order_items)
+        return marts.product_metrics(star.fact_order_items, product_reviews, star.dim_product)
+    if name == "mart_customer_metrics":
+        return marts.customer_metrics(star.fact_orders, star.fact_order_items)
+    if name == "mart_city_metrics":
+        return marts.city_metrics(star.fact_orders, star.dim_delivery, star.dim_seller)
+    if name == "mart_cohort":
+        return marts.cohort(star.fact_orders)
+    raise KeyError(name)
 
 
 # Sort key of every mart table.
@@ -86,3 +83,5 @@ MART_KEYS: dict[str, tuple[str, ...]] = {
     "mart_city_metrics": ("city", "state"),
     "mart_cohort": ("month", "months_passed"),
 }
+
+MART_NAMES = tuple(MART_KEYS)
