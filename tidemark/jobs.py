@@ -9,6 +9,7 @@ store tables (see :mod:`tidemark.plans.pipeline`) and return them read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import parse_int_truncating
 from tidemark.operators.dedup import latest_per_key as keep_latest
@@ -24,6 +25,7 @@ from tidemark.operators.quality import (
     with_missing_delivery_flag,
 )
 from tidemark.plans import integrity, marts, reports
+from tidemark.plans.incremental import DAILY_SALES_TABLES, apply_batch, merge_into_snapshot, read_snapshot
 from tidemark.plans import star as star_tables
 from tidemark.plans.pipeline import (
     WarehouseStore,
@@ -373,3 +375,37 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """End-to-end refresh: bronze, silver with quarantine and audit, star, marts; stored counts."""
     store = refresh_from_history(spark, source_dir, new_run_folder(spark, "warehouse"))
     return stored_table_counts(spark, store)
+
+
+# ---------------------------------------------------------------- incremental
+
+
+def _batch_ids(history: DataFrame) -> list[str]:
+    """Batch ids of a history in batch order (one value per delivery; a short list)."""
+    return sorted(row.batch_id for row in history.select("batch_id").distinct().collect())
+
+
+def incremental_silver_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver orders maintained batch by batch with key-bucket upserts, after the last batch."""
+    root = new_run_folder(spark, "merge")
+    history = read_history(spark, source_dir, ORDERS)
+    for batch_id in _batch_ids(history):
+        batch = history.filter(F.col("batch_id") == batch_id)
+        merge_into_snapshot(spark, batch, ORDERS, f"{root}/silver/orders", f"{root}/quarantine/orders")
+    return read_snapshot(spark, f"{root}/silver/orders", ORDERS)
+
+
+def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sales kept current batch by batch, recomputing only the days each batch touched."""
+    root = new_run_folder(spark, "incremental")
+    histories = {spec.name: read_history(spark, source_dir, spec) for spec in DAILY_SALES_TABLES}
+    all_batches = histories["orders"].select("batch_id")
+    for name in ("customers", "order_items", "payments", "reviews"):
+        all_batches = all_batches.unionByName(histories[name].select("batch_id"))
+    for batch_id in _batch_ids(all_batches):
+        apply_batch(
+            spark,
+            root,
+            {name: history.filter(F.col("batch_id") == batch_id) for name, history in histories.items()},
+        )
+    return spark.read.parquet(f"{root}/marts/mart_sales_daily")

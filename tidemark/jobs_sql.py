@@ -819,4 +819,6 @@ REFERENCE_SQL: dict[str, str] = {
     "mart_refresh": MART_REFRESH_SQL,
     "fact_month_layout": FACT_MONTH_LAYOUT_SQL,
     "fact_month_slice": FACT_MONTH_SLICE_SQL,
+    "incremental_silver_merge": SILVER_ORDERS_SQL,
+    "incremental_mart_refresh": MART_SALES_DAILY_SQL,
 }
