@@ -95,6 +95,13 @@ def batch_candidates(batch: DataFrame, spec: TableSpec) -> tuple[DataFrame, Data
     return fixed.select(*_snapshot_columns(spec)), rejected_rows(classified)
 
 
+def write_rejects(rejects: DataFrame, quarantine_path: str, partition_by: str = "batch_id") -> None:
+    """Replace the quarantine partitions present in ``rejects``; other partitions stay."""
+    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(
+        quarantine_path
+    )
+
+
 def merge_into_snapshot(
     spark: SparkSession,
     batch: DataFrame,
@@ -103,15 +110,20 @@ def merge_into_snapshot(
     quarantine_path: str,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Merge one batch into a silver snapshot; returns the batch's valid candidate rows.
+    """Merge one delivery batch into a silver snapshot; returns its valid candidate rows.
 
-    Only the key buckets that the batch's valid rows fall into are read and
-    rewritten.  The batch's rejects replace that batch's quarantine partition.
+    The batch's rejects replace that batch's quarantine partition.
     """
     candidates, rejects = batch_candidates(batch, spec)
-    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-        quarantine_path
-    )
+    write_rejects(rejects, quarantine_path)
+    merge_candidates(spark, candidates, spec, snapshot_path, buckets)
+    return candidates
+
+
+def merge_candidates(
+    spark: SparkSession, candidates: DataFrame, spec: TableSpec, snapshot_path: str, buckets: int = DEFAULT_BUCKETS
+) -> None:
+    """Upsert valid rows into a snapshot; only the key buckets they fall into are rewritten."""
     fresh = candidates.withColumn(BUCKET, key_bucket(spec.key, buckets))
     touched = fresh.select(BUCKET).distinct()
     if table_exists(spark, snapshot_path):
@@ -122,7 +134,6 @@ def merge_into_snapshot(
     ties = [c for c in spec.output_columns if c not in spec.key]
     winners = latest_per_key(pool, spec.key, ties)
     replace_partitions(spark, snapshot_path, winners, touched, BUCKET)
-    return candidates
 
 
 def read_snapshot(spark: SparkSession, snapshot_path: str, spec: TableSpec) -> DataFrame:
