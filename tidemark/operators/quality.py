@@ -68,10 +68,8 @@ def classify(df: DataFrame, parsers: Mapping[str, Parser], rules: Sequence[Rule]
         .when(F.size(rule_reasons) > 0, F.lit(RULE_STAGE))
         .otherwise(F.lit(None).cast("string"))
     )
-    return typed.withColumn(STAGE, stage).withColumn(
-        REASONS,
-        F.when(F.col(STAGE) == CAST_STAGE, cast_reasons).when(F.col(STAGE) == RULE_STAGE, rule_reasons),
-    )
+    reasons = F.when(F.size(cast_reasons) > 0, cast_reasons).when(F.size(rule_reasons) > 0, rule_reasons)
+    return typed.select("*", stage.alias(STAGE), reasons.alias(REASONS))
 
 
 def unparsable(column: str) -> Column:

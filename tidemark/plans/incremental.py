@@ -20,17 +20,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.quality import clean_rows, rejected_rows
 from tidemark.plans import marts
 from tidemark.plans.silver import _FIXES, classify_table
-from tidemark.plans.star import conform, fact_order_items, fact_orders, orders_enriched
+from tidemark.plans.star import conform, star_schema, fact_order_items, fact_orders, orders_enriched
 from tidemark.plans.star import dim_reviews, payments_per_order
 from tidemark.sources.layout import MONTH_COLUMN, with_purchase_month
-from tidemark.sources.store import table_exists
 from tidemark.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS, TableSpec
 
 PRESENT = "__present"
@@ -46,9 +47,73 @@ def key_bucket(key: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(buckets)).cast("int")
 
 
-def read_present(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows of an incrementally maintained table, placeholders dropped."""
-    return spark.read.parquet(path).filter(F.col(PRESENT)).drop(PRESENT)
+def read_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The stored rows of an incrementally maintained table, placeholders dropped.
+
+    With ``schema`` (the stored columns, placeholder flag included) nothing is
+    inferred from file footers.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).filter(F.col(PRESENT)).drop(PRESENT)
+
+
+def stored_schema(rows: DataFrame) -> T.StructType:
+    """Schema of a maintained table holding ``rows``: its columns plus the placeholder flag."""
+    return T.StructType(list(rows.schema.fields) + [T.StructField(PRESENT, T.BooleanType())])
+
+
+_SPARK_TYPES = {"int": T.IntegerType(), "double": T.DoubleType(), "timestamp": T.TimestampNTZType()}
+
+
+def snapshot_schema(spec: TableSpec) -> T.StructType:
+    """Stored schema of a silver snapshot: output columns, batch order, key bucket, flag."""
+    fields = []
+    for c in spec.output_columns:
+        if c in spec.typed:
+            kind = _SPARK_TYPES[spec.typed[c]]
+        elif c == "is_delivery_date_missing":
+            kind = T.BooleanType()
+        elif c == "ingestion_timestamp":
+            kind = T.TimestampNTZType()
+        else:
+            kind = T.StringType()
+        fields.append(T.StructField(c, kind))
+    fields += [
+        T.StructField("ingestion_date", T.DateType()),
+        T.StructField("batch_id", T.StringType()),
+        T.StructField(BUCKET, T.IntegerType()),
+        T.StructField(PRESENT, T.BooleanType()),
+    ]
+    return T.StructType(fields)
+
+
+def fact_schema(table: str) -> T.StructType:
+    """Stored schema of a month-partitioned fact, placeholder flag included."""
+    fields = list(star_schema(table).fields)
+    fields += [T.StructField(MONTH_COLUMN, T.IntegerType()), T.StructField(PRESENT, T.BooleanType())]
+    return T.StructType(fields)
+
+
+DAILY_SALES_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("total_orders", T.LongType()),
+        T.StructField("orders_delivered", T.LongType()),
+        T.StructField("total_payments", T.DoubleType()),
+        T.StructField("avg_payments", T.DoubleType()),
+        T.StructField("avg_review", T.DoubleType()),
+        T.StructField("items_per_order", T.DoubleType()),
+    ]
+)
+
+
+def exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Whether a maintained table has been stored at ``path`` (no file is read)."""
+    try:
+        spark.read.schema(schema).parquet(path)
+        return True
+    except AnalysisException:
+        return False
 
 
 def replace_partitions(
@@ -57,26 +122,34 @@ def replace_partitions(
     new_content: DataFrame,
     touched: DataFrame,
     partition_col: str,
+    sort_by: Sequence[str] = (),
+    bounded_partitions: bool = False,
 ) -> None:
     """Make ``new_content`` the whole content of every partition listed in ``touched``.
 
     ``touched`` has one column, ``partition_col``.  Partitions not listed keep their
-    files; a listed partition without new rows gets a placeholder row.
+    files; a listed partition without new rows gets a placeholder row.  The new
+    content is computed once into a staging folder.  Partitions of bounded size
+    (key buckets) are then written by one task each; others (months) are
+    range-partitioned on (partition column, ``sort_by``), so a large partition is
+    split over several tasks holding contiguous key ranges.
     """
-    placeholders = touched.distinct().join(
-        new_content.select(partition_col).distinct(), on=[partition_col], how="left_anti"
-    )
-    filler = placeholders.select(
+    staging = f"{path.rstrip('/')}_staging"
+    new_content.withColumn(PRESENT, F.lit(True)).write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(stored_schema(new_content)).parquet(staging)
+    empty = touched.distinct().join(staged.select(partition_col).distinct(), on=[partition_col], how="left_anti")
+    filler = empty.select(
         *[
             F.col(partition_col) if c == partition_col else F.lit(None).cast(new_content.schema[c].dataType).alias(c)
             for c in new_content.columns
-        ]
-    ).withColumn(PRESENT, F.lit(False))
-    staged_rows = new_content.withColumn(PRESENT, F.lit(True)).unionByName(filler)
-    staging = f"{path.rstrip('/')}_staging"
-    staged_rows.write.mode("overwrite").parquet(staging)
+        ],
+        F.lit(False).alias(PRESENT),
+    )
+    keys = [partition_col, *sort_by]
+    rows = staged.unionByName(filler)
+    laid_out = rows.repartition(partition_col) if bounded_partitions else rows.repartitionByRange(*keys)
     (
-        spark.read.parquet(staging)
+        laid_out.sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -126,19 +199,20 @@ def merge_candidates(
     """Upsert valid rows into a snapshot; only the key buckets they fall into are rewritten."""
     fresh = candidates.withColumn(BUCKET, key_bucket(spec.key, buckets))
     touched = fresh.select(BUCKET).distinct()
-    if table_exists(spark, snapshot_path):
-        stored = read_present(spark, snapshot_path).join(touched, BUCKET, "left_semi")
+    schema = stored_schema(fresh)
+    if exists(spark, snapshot_path, schema):
+        stored = read_present(spark, snapshot_path, schema).select(*fresh.columns).join(touched, BUCKET, "left_semi")
         pool = stored.unionByName(fresh)
     else:
         pool = fresh
     ties = [c for c in spec.output_columns if c not in spec.key]
     winners = latest_per_key(pool, spec.key, ties)
-    replace_partitions(spark, snapshot_path, winners, touched, BUCKET)
+    replace_partitions(spark, snapshot_path, winners, touched, BUCKET, spec.key, bounded_partitions=True)
 
 
 def read_snapshot(spark: SparkSession, snapshot_path: str, spec: TableSpec) -> DataFrame:
     """The silver table held by a snapshot, in its output columns."""
-    return read_present(spark, snapshot_path).select(*spec.output_columns)
+    return read_present(spark, snapshot_path, snapshot_schema(spec)).select(*spec.output_columns)
 
 
 # ---------------------------------------------------------------- star and daily mart
@@ -159,11 +233,13 @@ def _facts_for(
     return order_fact, item_fact
 
 
-def _replace_fact(spark: SparkSession, path: str, new_rows: DataFrame, affected: DataFrame) -> DataFrame:
+def _replace_fact(
+    spark: SparkSession, path: str, table: str, new_rows: DataFrame, affected: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """Swap the affected orders' rows of a month-partitioned fact; returns touched months."""
     new_rows = with_purchase_month(new_rows)
-    if table_exists(spark, path):
-        old = read_present(spark, path)
+    if exists(spark, path, fact_schema(table)):
+        old = read_present(spark, path, fact_schema(table)).select(*new_rows.columns)
         old_months = old.join(affected, "order_id", "left_semi").select(MONTH_COLUMN)
         touched = old_months.unionByName(new_rows.select(MONTH_COLUMN)).distinct()
         kept = old.join(touched, old[MONTH_COLUMN].eqNullSafe(touched[MONTH_COLUMN]), "left_semi").join(
@@ -176,7 +252,7 @@ def _replace_fact(spark: SparkSession, path: str, new_rows: DataFrame, affected:
     touched_path = f"{path.rstrip('/')}_touched"
     touched.write.mode("overwrite").parquet(touched_path)
     touched = spark.read.parquet(touched_path)
-    replace_partitions(spark, path, content, touched, MONTH_COLUMN)
+    replace_partitions(spark, path, content, touched, MONTH_COLUMN, keys)
     return touched
 
 
@@ -192,21 +268,23 @@ def refresh_daily_sales(
     day = F.to_date("order_purchase_timestamp")
     months = days.select((F.year("day") * 100 + F.month("day")).cast("int").alias(MONTH_COLUMN)).distinct()
 
-    def affected_rows(path: str) -> DataFrame:
-        facts = read_present(spark, path)
+    def affected_rows(path: str, table: str) -> DataFrame:
+        facts = read_present(spark, path, fact_schema(table))
         facts = facts.join(months, facts[MONTH_COLUMN].eqNullSafe(months[MONTH_COLUMN]), "left_semi")
         return facts.join(days, day.eqNullSafe(days["day"]), "left_semi").drop(MONTH_COLUMN)
 
-    recomputed = marts.sales_daily(affected_rows(fact_orders_path), affected_rows(fact_items_path))
-    if table_exists(spark, mart_path):
-        old = spark.read.parquet(mart_path)
+    recomputed = marts.sales_daily(
+        affected_rows(fact_orders_path, "fact_orders"), affected_rows(fact_items_path, "fact_order_items")
+    )
+    if exists(spark, mart_path, DAILY_SALES_SCHEMA):
+        old = spark.read.schema(DAILY_SALES_SCHEMA).parquet(mart_path)
         unchanged = old.join(days, old["day"].eqNullSafe(days["day"]), "left_anti")
         merged = unchanged.unionByName(recomputed)
     else:
         merged = recomputed
     staging = f"{mart_path.rstrip('/')}_staging"
     merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).repartitionByRange("day").sortWithinPartitions("day").write.mode("overwrite").parquet(
+    spark.read.schema(DAILY_SALES_SCHEMA).parquet(staging).repartitionByRange("day").sortWithinPartitions("day").write.mode("overwrite").parquet(
         mart_path
     )
 
@@ -253,8 +331,8 @@ def apply_batch(spark: SparkSession, root: str, batch_tables: dict[str, DataFram
     )
     orders_path, items_path = f"{root}/star/fact_orders", f"{root}/star/fact_order_items"
     # Days an affected order had before this batch, captured before the fact changes.
-    if table_exists(spark, orders_path):
-        before = read_present(spark, orders_path).join(affected, "order_id", "left_semi")
+    if exists(spark, orders_path, fact_schema("fact_orders")):
+        before = read_present(spark, orders_path, fact_schema("fact_orders")).join(affected, "order_id", "left_semi")
         old_days = before.select(F.to_date("order_purchase_timestamp").alias("day"))
     else:
         old_days = None
@@ -265,6 +343,6 @@ def apply_batch(spark: SparkSession, root: str, batch_tables: dict[str, DataFram
     days.distinct().write.mode("overwrite").parquet(days_path)
     days = spark.read.parquet(days_path)
 
-    _replace_fact(spark, orders_path, new_orders, affected)
-    _replace_fact(spark, items_path, new_items, affected)
+    _replace_fact(spark, orders_path, "fact_orders", new_orders, affected, ["order_id"])
+    _replace_fact(spark, items_path, "fact_order_items", new_items, affected, ["order_id", "order_item_id"])
     refresh_daily_sales(spark, f"{root}/marts/mart_sales_daily", orders_path, items_path, days)

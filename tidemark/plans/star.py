@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.expressions import calendar_days, exact_sum
 
@@ -85,6 +86,20 @@ STAR_LOAD_ORDER = (
 )
 
 
+_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def star_schema(table: str) -> T.StructType:
+    """The stored schema of a star table."""
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in STAR_COLUMNS[table]])
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Give a star table its stored column order and types."""
     return df.select(*[F.col(name).cast(kind).alias(name) for name, kind in STAR_COLUMNS[table]])

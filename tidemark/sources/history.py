@@ -15,9 +15,12 @@ from tidemark.specs import TableSpec, raw_table_name
 
 
 def read_history(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
-    """The flat delivery history ``<root>/raw_<table>.parquet`` of one table."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{raw_table_name(spec)}.parquet")
-    return df.select(*spec.raw_schema.fieldNames())
+    """The flat delivery history ``<root>/raw_<table>.parquet`` of one table.
+
+    The schema is given, not inferred: no job reads file footers at planning time.
+    """
+    path = f"{root.rstrip('/')}/{raw_table_name(spec)}.parquet"
+    return spark.read.schema(spec.raw_schema).parquet(path)
 
 
 def read_bronze(spark: SparkSession, bronze_root: str, spec: TableSpec) -> DataFrame:

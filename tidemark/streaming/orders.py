@@ -18,18 +18,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.plans.incremental import batch_candidates, merge_candidates, read_snapshot, write_rejects
-from tidemark.sources.store import table_exists
+from pyspark.sql import types as T
+
+from tidemark.plans.incremental import (
+    batch_candidates,
+    exists,
+    merge_candidates,
+    read_snapshot,
+    snapshot_schema,
+    write_rejects,
+)
 from tidemark.specs import ORDERS
 
 
-def order_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw order rows (text plus lineage) from Parquet files landing under ``landing``."""
-    return (
-        spark.readStream.schema(ORDERS.raw_schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(f"{landing.rstrip('/')}/*/*.parquet")
-    )
+DAILY_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("total_orders", T.LongType()),
+        T.StructField("orders_delivered", T.LongType()),
+    ]
+)
+
+
+def order_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw order rows (text plus lineage) from Parquet files landing under ``landing``.
+
+    ``files_per_trigger`` caps the files per micro-batch; by default a trigger takes
+    every file that has landed.
+    """
+    reader = spark.readStream.schema(ORDERS.raw_schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{landing.rstrip('/')}/*/*.parquet")
 
 
 class OrdersUpsert:
@@ -68,7 +88,7 @@ class OrdersUpsert:
             self._recount(spark, days)
 
     def _days_of(self, spark: SparkSession, orders: DataFrame) -> DataFrame:
-        if not table_exists(spark, self.snapshot):
+        if not exists(spark, self.snapshot, snapshot_schema(ORDERS)):
             return spark.createDataFrame([], "day date")
         current = read_snapshot(spark, self.snapshot, ORDERS).join(orders, "order_id", "left_semi")
         return current.select(F.to_date("order_purchase_timestamp").alias("day")).distinct()
@@ -83,20 +103,26 @@ class OrdersUpsert:
                 F.count_if(F.col("order_status") == "delivered").alias("orders_delivered"),
             )
         )
-        if table_exists(spark, self.daily):
-            old = spark.read.parquet(self.daily)
+        if exists(spark, self.daily, DAILY_COUNTS_SCHEMA):
+            old = spark.read.schema(DAILY_COUNTS_SCHEMA).parquet(self.daily)
             counted = old.join(days, old["day"].eqNullSafe(days["day"]), "left_anti").unionByName(counted)
         staging = f"{self.daily}_staging"
         counted.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(self.daily)
+        spark.read.schema(DAILY_COUNTS_SCHEMA).parquet(staging).write.mode("overwrite").parquet(self.daily)
 
 
 def start_orders_upsert(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, with_daily_counts: bool, available_now: bool
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    checkpoint: str,
+    with_daily_counts: bool,
+    available_now: bool,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the upsert query over the order stream."""
     writer = (
-        order_stream(spark, landing)
+        order_stream(spark, landing, files_per_trigger)
         .writeStream.foreachBatch(OrdersUpsert(root, with_daily_counts))
         .option("checkpointLocation", checkpoint)
     )
