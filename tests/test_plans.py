@@ -7,6 +7,8 @@ import pytest
 
 from tidemark import jobs
 from tidemark.jobs_sql import REFERENCE_SQL
+from tidemark.plans.star import STAR_LOAD_ORDER
+from tidemark.plans.warehouse import MART_NAMES, Warehouse, build_mart
 
 STORED = {
     "quarantine_sink",
@@ -17,7 +19,7 @@ STORED = {
     "incremental_silver_merge",
     "incremental_mart_refresh",
 }
-LAZY = sorted(set(REFERENCE_SQL) - STORED) + [
+LAZY = sorted(set(REFERENCE_SQL) - STORED - {"silver_audit"}) + [
     "star_conformance",
     "city_metrics_approx",
     "daily_buyers_approx",
@@ -30,6 +32,18 @@ LAZY = sorted(set(REFERENCE_SQL) - STORED) + [
 GLOBAL_COUNTS = {"silver_audit", "data_quality_report", "referential_orphans", "star_conformance"}
 
 
+def lazy(spark, source: str, name: str):
+    """The job's computation before it is stored (stored jobs return a read-back table)."""
+    warehouse = Warehouse.from_history_files(spark, source)
+    if name.startswith("silver_") and name != "silver_audit":
+        return warehouse.silver(name.removeprefix("silver_"))
+    if name in STAR_LOAD_ORDER:
+        return warehouse.star.table(name)
+    if name in MART_NAMES:
+        return build_mart(warehouse.star, name)
+    return getattr(jobs, name)(spark, source)
+
+
 def plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -39,7 +53,7 @@ def plan(df) -> str:
 
 @pytest.mark.parametrize("name", LAZY)
 def test_no_cartesian_product_python_or_single_partition(spark, data_dir, name):
-    text = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    text = plan(lazy(spark, f"{data_dir}/sf0.001", name))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in text, f"{name} plans {bad}"
     if name not in GLOBAL_COUNTS:
@@ -60,12 +74,12 @@ def test_month_slice_reads_one_partition(spark, data_dir):
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
-    text = plan(jobs.dim_seller(spark, f"{data_dir}/sf0.001"))
+    text = plan(lazy(spark, f"{data_dir}/sf0.001", "dim_seller"))
     schema_lines = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schema_lines and all("source_file" not in line for line in schema_lines)
 
 
 def test_distinct_buyers_shuffle_on_group_and_value_first(spark, data_dir):
     # Two-phase distinct aggregation: a hot city is spread over its buyers first.
-    text = plan(jobs.mart_city_metrics(spark, f"{data_dir}/sf0.001"))
+    text = plan(lazy(spark, f"{data_dir}/sf0.001", "mart_city_metrics"))
     assert "Expand" in text or text.count("HashAggregate") >= 4

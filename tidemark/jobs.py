@@ -18,6 +18,7 @@ from tidemark.operators.quality import (
     cast_columns,
     classify,
     delivered_after_purchase,
+    rejected_rows,
     fill_category as fill_missing_category,
     normalize_place as normalize_place_names,
     require_columns as require_non_null,
@@ -30,15 +31,19 @@ from tidemark.plans import star as star_tables
 from tidemark.plans.pipeline import (
     WarehouseStore,
     refresh_from_history,
+    store_audit,
+    store_mart,
     store_marts,
+    store_silver,
+    store_silver_table,
     store_star,
+    store_star_table,
     stored_star,
     stored_table_counts,
     table_counts,
 )
-from tidemark.plans.silver import audit_counts
 from tidemark.plans.star import STAR_KEYS, STAR_LOAD_ORDER
-from tidemark.plans.warehouse import MART_NAMES, Warehouse, build_mart
+from tidemark.plans.warehouse import MART_KEYS, MART_NAMES, Warehouse
 from tidemark.sources.history import read_history
 from tidemark.sources.layout import read_by_month, read_month, write_by_month
 from tidemark.sources.quarantine import write_quarantine
@@ -62,22 +67,26 @@ def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 # ---------------------------------------------------------------- row operators
 
 
-def cast_standard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Products with the seven integer measures typed; rows with unparsable text leave."""
-    clean, _ = cast_columns(read_history(spark, source_dir, PRODUCTS), spec_parsers(PRODUCTS))
+def _typed_with_quarantine(spark: SparkSession, source_dir: str, spec) -> DataFrame:
+    """Typed clean rows of a table; its corrupt rows are stored in a quarantine first."""
+    clean, corrupt = cast_columns(read_history(spark, source_dir, spec), spec_parsers(spec))
+    write_quarantine(corrupt, WarehouseStore(new_run_folder(spark, f"cast-{spec.name}")).quarantine(spec.name))
     return clean
 
 
+def cast_standard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with the seven integer measures typed; rows with unparsable text are quarantined."""
+    return _typed_with_quarantine(spark, source_dir, PRODUCTS)
+
+
 def cast_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders with the five times parsed as ``yyyy-MM-dd HH:mm:ss``; unparsable rows leave."""
-    clean, _ = cast_columns(read_history(spark, source_dir, ORDERS), spec_parsers(ORDERS))
-    return clean
+    """Orders with the five times parsed as ``yyyy-MM-dd HH:mm:ss``; unparsable rows are quarantined."""
+    return _typed_with_quarantine(spark, source_dir, ORDERS)
 
 
 def cast_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Items with integer, decimal and timestamp columns typed together; corrupt rows leave."""
-    clean, _ = cast_columns(read_history(spark, source_dir, ORDER_ITEMS), spec_parsers(ORDER_ITEMS))
-    return clean
+    """Items with integer, decimal and timestamp columns typed together; corrupt rows are quarantined."""
+    return _typed_with_quarantine(spark, source_dir, ORDER_ITEMS)
 
 
 def cast_custom(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,8 +102,12 @@ def normalize_place(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def require_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Item rows that have both an order id and a product id."""
-    return require_non_null(read_history(spark, source_dir, ORDER_ITEMS), ["order_id", "product_id"])
+    """Item rows that have both an order id and a product id; the others are quarantined (stage rule)."""
+    items = read_history(spark, source_dir, ORDER_ITEMS)
+    required = [rule for rule in ORDER_ITEMS.rules if rule.check == "null"]
+    dropped = rejected_rows(classify(items, {}, required))
+    write_quarantine(dropped, WarehouseStore(new_run_folder(spark, "required")).quarantine(ORDER_ITEMS.name))
+    return require_non_null(items, [rule.column for rule in required])
 
 
 def amount_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,47 +143,56 @@ def latest_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- silver
+# Each silver job replaces its snapshot and quarantine in a run folder, records the
+# audit counts of that write, and returns the snapshot read back.
+
+
+def _stored_silver(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    store = WarehouseStore(new_run_folder(spark, f"silver-{name}"))
+    row = store_silver_table(_warehouse(spark, source_dir).cleaned(TABLES_BY_NAME[name]), store)
+    store_audit(spark, [row], store)
+    return read_table(spark, store.silver(name))
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).silver("orders")
+    return _stored_silver(spark, source_dir, "orders")
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).silver("customers")
+    return _stored_silver(spark, source_dir, "customers")
 
 
 def silver_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).silver("sellers")
+    return _stored_silver(spark, source_dir, "sellers")
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).silver("products")
+    return _stored_silver(spark, source_dir, "products")
 
 
 def silver_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).silver("order_items")
+    return _stored_silver(spark, source_dir, "order_items")
 
 
 def silver_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).silver("payments")
+    return _stored_silver(spark, source_dir, "payments")
 
 
 def silver_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).silver("reviews")
+    return _stored_silver(spark, source_dir, "reviews")
 
 
 def silver_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).silver("geolocation")
+    return _stored_silver(spark, source_dir, "geolocation")
 
 
 def silver_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows read, corrupt, invalid, superseded or merged, and kept, per silver table."""
-    frames = [audit_counts(t.spec.name, t.classified, t.table) for t in _warehouse(spark, source_dir).all_cleaned()]
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result
+    """Rows read, corrupt, invalid, superseded or merged, and kept, per silver table.
+
+    The counts are observed while the eight silver tables are written.
+    """
+    store = WarehouseStore(new_run_folder(spark, "silver"))
+    return store_silver(spark, _warehouse(spark, source_dir), store)
 
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,30 +215,37 @@ def referential_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- star
+# Star table jobs replace their table in a run folder (sorted by key; facts by
+# purchase month) and return it read back.
+
+
+def _stored_star_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    store = WarehouseStore(new_run_folder(spark, name))
+    return store_star_table(spark, _warehouse(spark, source_dir).star, name, store)
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).star.dim_customer
+    return _stored_star_table(spark, source_dir, "dim_customer")
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).star.dim_product
+    return _stored_star_table(spark, source_dir, "dim_product")
 
 
 def dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).star.dim_seller
+    return _stored_star_table(spark, source_dir, "dim_seller")
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).star.dim_location
+    return _stored_star_table(spark, source_dir, "dim_location")
 
 
 def dim_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).star.dim_delivery
+    return _stored_star_table(spark, source_dir, "dim_delivery")
 
 
 def dim_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).star.dim_reviews
+    return _stored_star_table(spark, source_dir, "dim_reviews")
 
 
 def payments_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -229,11 +258,11 @@ def orders_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).star.fact_order_items
+    return _stored_star_table(spark, source_dir, "fact_order_items")
 
 
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).star.fact_orders
+    return _stored_star_table(spark, source_dir, "fact_orders")
 
 
 def star_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,30 +271,38 @@ def star_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- marts
+# Mart jobs recompute the mart over the whole star, replace its table (sorted by
+# key) in a run folder and return it read back.
+
+
+def _stored_mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    store = WarehouseStore(new_run_folder(spark, name))
+    stored = store_mart(spark, _warehouse(spark, source_dir).star, name, store)
+    return stored.orderBy(*MART_KEYS[name]) if name == "mart_cohort" else stored
 
 
 def mart_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_mart(_warehouse(spark, source_dir).star, "mart_sales_daily")
+    return _stored_mart(spark, source_dir, "mart_sales_daily")
 
 
 def mart_seller_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_mart(_warehouse(spark, source_dir).star, "mart_seller_metrics")
+    return _stored_mart(spark, source_dir, "mart_seller_metrics")
 
 
 def mart_product_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_mart(_warehouse(spark, source_dir).star, "mart_product_metrics")
+    return _stored_mart(spark, source_dir, "mart_product_metrics")
 
 
 def mart_customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_mart(_warehouse(spark, source_dir).star, "mart_customer_metrics")
+    return _stored_mart(spark, source_dir, "mart_customer_metrics")
 
 
 def mart_city_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_mart(_warehouse(spark, source_dir).star, "mart_city_metrics")
+    return _stored_mart(spark, source_dir, "mart_city_metrics")
 
 
 def mart_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_mart(_warehouse(spark, source_dir).star, "mart_cohort")
+    return _stored_mart(spark, source_dir, "mart_cohort")
 
 
 def single_seller_reviews(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.quality import clean_rows, rejected_rows
 from tidemark.plans import marts
-from tidemark.plans.silver import _FIXES, classify_table
+from tidemark.plans.silver import classify_table, fix_rows
 from tidemark.plans.star import conform, star_schema, fact_order_items, fact_orders, orders_enriched
 from tidemark.plans.star import dim_reviews, payments_per_order
 from tidemark.sources.layout import MONTH_COLUMN, with_purchase_month
@@ -164,7 +164,7 @@ def _snapshot_columns(spec: TableSpec) -> list[str]:
 def batch_candidates(batch: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """(valid fixed rows with batch order columns, rejected rows) of one batch."""
     classified = classify_table(batch, spec)
-    fixed = _FIXES.get(spec.name, lambda df: df)(clean_rows(classified))
+    fixed = fix_rows(clean_rows(classified), spec)
     return fixed.select(*_snapshot_columns(spec)), rejected_rows(classified)
 
 

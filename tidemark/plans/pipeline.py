@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.quality import CAST_STAGE, RULE_STAGE, STAGE, clean_rows
-from tidemark.plans.silver import current_rows
+from tidemark.plans.silver import CleanedTable, current_rows
 from tidemark.plans.star import STAR_KEYS, STAR_LOAD_ORDER, Star, build_star, conform
 from tidemark.plans.warehouse import MART_KEYS, MART_NAMES, Warehouse, build_mart
 from tidemark.sources.bronze import append_batch, ingest_batch
@@ -87,36 +87,45 @@ class WarehouseStore:
 # ---------------------------------------------------------------- layers
 
 
-def store_silver(
-    spark: SparkSession, warehouse: Warehouse, store: WarehouseStore, quarantine_mode: str = "overwrite"
-) -> DataFrame:
-    """Write all silver tables and their quarantines; return the audit of this run.
+def store_silver_table(
+    cleaned: CleanedTable, store: WarehouseStore, quarantine_mode: str = "overwrite"
+) -> tuple[str, int, int, int, int, int]:
+    """Replace one silver table and its quarantine; return its audit row.
 
-    The audit counts are observed while the silver tables are written, from the
-    same classification, so they describe exactly what was stored.
+    The counts are observed while the silver table is written, from the same
+    classification, so they describe exactly what was stored.
     """
-    rows = []
-    for spec in ALL_TABLES:
-        cleaned = warehouse.cleaned(spec)
-        judged = Observation(f"judged_{spec.name}_{uuid.uuid4().hex[:8]}")
-        kept = Observation(f"kept_{spec.name}_{uuid.uuid4().hex[:8]}")
-        classified = cleaned.classified.observe(
-            judged,
-            F.count(F.lit(1)).alias("read"),
-            F.count_if(F.col(STAGE) == CAST_STAGE).alias("corrupt"),
-            F.count_if(F.col(STAGE) == RULE_STAGE).alias("invalid"),
-        )
-        table = current_rows(clean_rows(classified), spec).observe(kept, F.count(F.lit(1)).alias("kept"))
-        table.sortWithinPartitions(*spec.key).write.mode("overwrite").parquet(store.silver(spec.name))
-        write_quarantine(cleaned.rejects, store.quarantine(spec.name), quarantine_mode)
-        j, k = judged.get, kept.get
-        superseded = j["read"] - j["corrupt"] - j["invalid"] - k["kept"]
-        rows.append((spec.name, j["read"], j["corrupt"], j["invalid"], superseded, k["kept"]))
-    audit = spark.createDataFrame(rows, AUDIT_SCHEMA)
-    audit.write.mode("overwrite").parquet(store.audit)
+    spec = cleaned.spec
+    judged = Observation(f"judged_{spec.name}_{uuid.uuid4().hex[:8]}")
+    kept = Observation(f"kept_{spec.name}_{uuid.uuid4().hex[:8]}")
+    classified = cleaned.classified.observe(
+        judged,
+        F.count(F.lit(1)).alias("read"),
+        F.count_if(F.col(STAGE) == CAST_STAGE).alias("corrupt"),
+        F.count_if(F.col(STAGE) == RULE_STAGE).alias("invalid"),
+    )
+    table = current_rows(clean_rows(classified), spec).observe(kept, F.count(F.lit(1)).alias("kept"))
+    table.sortWithinPartitions(*spec.key).write.mode("overwrite").parquet(store.silver(spec.name))
+    write_quarantine(cleaned.rejects, store.quarantine(spec.name), quarantine_mode)
+    j, k = judged.get, kept.get
+    superseded = j["read"] - j["corrupt"] - j["invalid"] - k["kept"]
+    return (spec.name, j["read"], j["corrupt"], j["invalid"], superseded, k["kept"])
+
+
+def store_audit(spark: SparkSession, rows: Sequence[tuple], store: WarehouseStore) -> DataFrame:
+    """Store the audit rows of one silver run and return them read back."""
+    spark.createDataFrame(list(rows), AUDIT_SCHEMA).write.mode("overwrite").parquet(store.audit)
     return read_table(spark, store.audit)
 
 
+def store_silver(
+    spark: SparkSession, warehouse: Warehouse, store: WarehouseStore, quarantine_mode: str = "overwrite"
+) -> DataFrame:
+    """Write all silver tables and their quarantines; return the audit of this run."""
+    rows = [store_silver_table(warehouse.cleaned(spec), store, quarantine_mode) for spec in ALL_TABLES]
+    return store_audit(spark, rows, store)
+
+
 def stored_silver(spark: SparkSession, store: WarehouseStore) -> Callable[[str], DataFrame]:
     """Reader of stored silver tables by name."""
     return lambda name: read_table(spark, store.silver(name))
@@ -131,6 +140,21 @@ def store_star(star: Star, store: WarehouseStore) -> None:
             write_table(star.table(name), store.star(name), sort_by=STAR_KEYS[name])
 
 
+def store_star_table(spark: SparkSession, star: Star, name: str, store: WarehouseStore) -> DataFrame:
+    """Replace one star table (facts by purchase month) and return it read back."""
+    if name in FACTS:
+        write_by_month(star.table(name), store.star(name), STAR_KEYS[name])
+    else:
+        write_table(star.table(name), store.star(name), sort_by=STAR_KEYS[name])
+    return conform(read_table(spark, store.star(name)), name)
+
+
+def store_mart(spark: SparkSession, star: Star, name: str, store: WarehouseStore) -> DataFrame:
+    """Recompute one mart over the whole star, replace its table, return it read back."""
+    write_table(build_mart(star, name), store.mart(name), sort_by=MART_KEYS[name])
+    return read_table(spark, store.mart(name))
+
+
 def stored_star(spark: SparkSession, store: WarehouseStore) -> Star:
     """The star read back from storage, in its contract column order."""
     return Star(lambda name: conform(read_table(spark, store.star(name)), name))

@@ -77,9 +77,14 @@ def classify_table(bronze: DataFrame, spec: TableSpec) -> DataFrame:
     return classify(bronze, spec_parsers(spec), spec.rules)
 
 
+def fix_rows(valid: DataFrame, spec: TableSpec) -> DataFrame:
+    """Table-specific fixes of valid rows: place names, default category, delivery flag."""
+    return _FIXES.get(spec.name, lambda df: df)(valid)
+
+
 def current_rows(valid: DataFrame, spec: TableSpec) -> DataFrame:
     """Fixed, deduplicated silver rows from valid typed rows (geolocation: averaged)."""
-    fixed = _FIXES.get(spec.name, lambda df: df)(valid)
+    fixed = fix_rows(valid, spec)
     if spec is GEOLOCATION:
         return (
             fixed.groupBy(*spec.key)
