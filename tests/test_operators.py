@@ -154,3 +154,16 @@ def test_geolocation_keeps_every_point_weight(spark):
     out = clean_table(bronze, GEOLOCATION).table.collect()
     assert len(out) == 1
     assert out[0].geolocation_lat == -11.0 and out[0].geolocation_city == "são paulo"
+
+
+def test_silver_snapshot_replaces_instead_of_accumulating(spark, data_dir):
+    from tidemark.plans.pipeline import WarehouseStore, store_silver
+    from tidemark.plans.warehouse import Warehouse
+    from tidemark.sources.store import new_run_folder
+
+    source = f"{data_dir}/sf0.001"
+    store = WarehouseStore(new_run_folder(spark, "twice"))
+    first = {r.table_name: r.rows_kept for r in store_silver(spark, Warehouse.from_history_files(spark, source), store).collect()}
+    store_silver(spark, Warehouse.from_history_files(spark, source), store)
+    stored = {name: spark.read.parquet(store.silver(name)).count() for name in first}
+    assert stored == first

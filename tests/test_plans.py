@@ -18,6 +18,7 @@ STORED = {
     "fact_month_slice",
     "incremental_silver_merge",
     "incremental_mart_refresh",
+    "silver_snapshot",
 }
 LAZY = sorted(set(REFERENCE_SQL) - STORED - {"silver_audit"}) + [
     "star_conformance",

@@ -15,6 +15,7 @@ STORING = {
     "fact_month_slice",
     "incremental_silver_merge",
     "incremental_mart_refresh",
+    "silver_snapshot",
 }
 CASES = [(name, "sf0.001") for name in sorted(REFERENCE_SQL)] + [
     (name, "odd") for name in sorted(REFERENCE_SQL) if name not in STORING

@@ -49,6 +49,7 @@ from tidemark.sources.layout import read_by_month, read_month, write_by_month
 from tidemark.sources.quarantine import write_quarantine
 from tidemark.sources.store import new_run_folder, read_table
 from tidemark.specs import (
+    ALL_TABLES,
     CUSTOMERS,
     GEOLOCATION,
     ORDER_ITEMS,
@@ -446,3 +447,10 @@ def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
             {name: history.filter(F.col("batch_id") == batch_id) for name, history in histories.items()},
         )
     return spark.read.parquet(f"{root}/marts/mart_sales_daily")
+
+
+def silver_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace every silver snapshot (with quarantine and audit); row counts of the stored tables."""
+    store = WarehouseStore(new_run_folder(spark, "snapshots"))
+    store_silver(spark, _warehouse(spark, source_dir), store)
+    return table_counts(spark, {spec.name: store.silver(spec.name) for spec in ALL_TABLES})

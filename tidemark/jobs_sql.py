@@ -766,6 +766,14 @@ FACT_MONTH_SLICE_SQL = _from_star(
          AND order_purchase_timestamp < TIMESTAMP '2018-06-01 00:00:00'"""
 )
 
+SILVER_SNAPSHOT_SQL = (
+    f"WITH {SILVER_CTES}, silver_geolocation AS ({SILVER_GEOLOCATION_SQL})\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM silver_{name}"
+        for name in ("orders", "customers", "order_items", "payments", "reviews", "products", "sellers", "geolocation")
+    )
+)
+
 # Every job with reference SQL, by job name.
 REFERENCE_SQL: dict[str, str] = {
     "cast_standard": CAST_STANDARD_SQL,
@@ -821,4 +829,5 @@ REFERENCE_SQL: dict[str, str] = {
     "fact_month_slice": FACT_MONTH_SLICE_SQL,
     "incremental_silver_merge": SILVER_ORDERS_SQL,
     "incremental_mart_refresh": MART_SALES_DAILY_SQL,
+    "silver_snapshot": SILVER_SNAPSHOT_SQL,
 }
