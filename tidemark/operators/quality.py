@@ -10,6 +10,7 @@ source is never re-judged.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -69,7 +70,16 @@ def classify(df: DataFrame, parsers: Mapping[str, Parser], rules: Sequence[Rule]
         .otherwise(F.lit(None).cast("string"))
     )
     reasons = F.when(F.size(cast_reasons) > 0, cast_reasons).when(F.size(rule_reasons) > 0, rule_reasons)
-    return typed.select("*", stage.alias(STAGE), reasons.alias(REASONS))
+    judged = typed.select("*", stage.alias(STAGE), reasons.alias(REASONS))
+    # Observing the judged rows records the row audit (read, corrupt, invalid) with
+    # every action over them.  It also keeps Catalyst from inlining the typing
+    # projection into later filters on ``stage``, so each parser runs once per row.
+    return judged.observe(
+        f"judged_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.col(STAGE) == CAST_STAGE).alias("rows_corrupt"),
+        F.count_if(F.col(STAGE) == RULE_STAGE).alias("rows_invalid"),
+    )
 
 
 def unparsable(column: str) -> Column:
