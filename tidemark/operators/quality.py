@@ -1,11 +1,11 @@
 """Row-quality operators: typing with quarantine, validation rules and simple fixes.
 
 The central operator is :func:`classify`.  It types the listed text columns and
-judges every row exactly once, in one projection: a row is corrupt (stage ``cast``)
+assesses every row exactly once, in one projection: a row is corrupt (stage ``cast``)
 if a listed column is non-null but does not parse, otherwise invalid (stage
 ``rule``) if a rule fails, otherwise clean.  The clean table, the quarantine and the
 audit counts are all filters or aggregates of that single classified frame, so the
-source is never re-judged.
+source is never re-assessed.
 """
 
 from __future__ import annotations
@@ -70,12 +70,12 @@ def classify(df: DataFrame, parsers: Mapping[str, Parser], rules: Sequence[Rule]
         .otherwise(F.lit(None).cast("string"))
     )
     reasons = F.when(F.size(cast_reasons) > 0, cast_reasons).when(F.size(rule_reasons) > 0, rule_reasons)
-    judged = typed.select("*", stage.alias(STAGE), reasons.alias(REASONS))
-    # Observing the judged rows records the row audit (read, corrupt, invalid) with
+    assessed = typed.select("*", stage.alias(STAGE), reasons.alias(REASONS))
+    # Observing the assessed rows records the row audit (read, corrupt, invalid) with
     # every action over them.  It also keeps Catalyst from inlining the typing
     # projection into later filters on ``stage``, so each parser runs once per row.
-    return judged.observe(
-        f"judged_{uuid.uuid4().hex[:12]}",
+    return assessed.observe(
+        f"assessed_{uuid.uuid4().hex[:12]}",
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col(STAGE) == CAST_STAGE).alias("rows_corrupt"),
         F.count_if(F.col(STAGE) == RULE_STAGE).alias("rows_invalid"),

@@ -96,10 +96,10 @@ def store_silver_table(
     classification, so they describe exactly what was stored.
     """
     spec = cleaned.spec
-    judged = Observation(f"judged_{spec.name}_{uuid.uuid4().hex[:8]}")
+    assessed = Observation(f"assessed_{spec.name}_{uuid.uuid4().hex[:8]}")
     kept = Observation(f"kept_{spec.name}_{uuid.uuid4().hex[:8]}")
     classified = cleaned.classified.observe(
-        judged,
+        assessed,
         F.count(F.lit(1)).alias("read"),
         F.count_if(F.col(STAGE) == CAST_STAGE).alias("corrupt"),
         F.count_if(F.col(STAGE) == RULE_STAGE).alias("invalid"),
@@ -107,7 +107,7 @@ def store_silver_table(
     table = current_rows(clean_rows(classified), spec).observe(kept, F.count(F.lit(1)).alias("kept"))
     table.sortWithinPartitions(*spec.key).write.mode("overwrite").parquet(store.silver(spec.name))
     write_quarantine(cleaned.rejects, store.quarantine(spec.name), quarantine_mode)
-    j, k = judged.get, kept.get
+    j, k = assessed.get, kept.get
     superseded = j["read"] - j["corrupt"] - j["invalid"] - k["kept"]
     return (spec.name, j["read"], j["corrupt"], j["invalid"], superseded, k["kept"])
 

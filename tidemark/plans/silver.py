@@ -3,7 +3,7 @@
 Every table is cleaned by the same four steps in the same order -- cast, validate,
 fix, deduplicate -- driven by its :class:`~tidemark.specs.TableSpec`:
 
-1. :func:`~tidemark.operators.quality.classify` judges each bronze row once
+1. :func:`~tidemark.operators.quality.classify` assesses each bronze row once
    (corrupt, invalid or clean);
 2. table-specific fixes run on clean rows (place names, default category, the
    missing-delivery flag);
@@ -106,7 +106,7 @@ def clean_table(bronze: DataFrame, spec: TableSpec) -> CleanedTable:
 
 def audit_counts(name: str, classified: DataFrame, table: DataFrame) -> DataFrame:
     """Row accounting of one cleaned table; read = corrupt + invalid + superseded + kept."""
-    judged = classified.agg(
+    assessed = classified.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col(STAGE) == CAST_STAGE).alias("rows_corrupt"),
         F.count_if(F.col(STAGE) == RULE_STAGE).alias("rows_invalid"),
@@ -118,7 +118,7 @@ def audit_counts(name: str, classified: DataFrame, table: DataFrame) -> DataFram
         F.lit(0).cast("bigint").alias("rows_invalid"),
         F.count(F.lit(1)).alias("rows_kept"),
     )
-    totals = judged.unionByName(kept).agg(
+    totals = assessed.unionByName(kept).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("rows_read", "rows_corrupt", "rows_invalid", "rows_kept")]
     )
     return totals.select(
