@@ -87,10 +87,19 @@ def data_quality_report(cleaned: Sequence[CleanedTable]) -> DataFrame:
 
 
 def _missing(name: str, left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
-    targets = right.select(F.col(right_key).alias("__target"))
-    orphans = left.join(targets, left[left_key] == targets["__target"], "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-        F.lit(name).alias("check_name"), "row_count"
+    """Rows of ``left`` whose key has no match in ``right``; a null key never matches.
+
+    Null keys are counted without a join: in a shuffle join they would all hash to
+    one task, and a key that is mostly null would then land in a single partition.
+    """
+    keys = left.select(F.col(left_key).alias("__key"))
+    targets = right.select(F.col(right_key).alias("__target")).filter(F.col("__target").isNotNull())
+    null_keys = keys.filter(F.col("__key").isNull())
+    unmatched = keys.filter(F.col("__key").isNotNull()).join(targets, F.col("__key") == F.col("__target"), "left_anti")
+    return (
+        null_keys.unionByName(unmatched)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        .select(F.lit(name).alias("check_name"), "row_count")
     )
 
 
