@@ -454,3 +454,9 @@ def silver_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     store = WarehouseStore(new_run_folder(spark, "snapshots"))
     store_silver(spark, _warehouse(spark, source_dir), store)
     return table_counts(spark, {spec.name: store.silver(spec.name) for spec in ALL_TABLES})
+
+
+def seller_late_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: delivered items, late items, late rate and mean days after the estimate."""
+    star = _warehouse(spark, source_dir).star
+    return reports.seller_late_delivery(star.fact_order_items, star.dim_delivery)

@@ -774,6 +774,21 @@ SILVER_SNAPSHOT_SQL = (
     )
 )
 
+SELLER_LATE_DELIVERY_SQL = _from_star(
+    """
+SELECT i.seller_id, COUNT(*) AS delivered_items,
+       COUNT(*) FILTER (WHERE d.order_delivered_customer_date > d.order_estimated_delivery_date) AS late_items,
+       100.0 * COUNT(*) FILTER (WHERE d.order_delivered_customer_date > d.order_estimated_delivery_date) / COUNT(*)
+         AS late_rate,
+       AVG(CASE WHEN d.order_delivered_customer_date > d.order_estimated_delivery_date
+                THEN CAST(date_diff('day', CAST(d.order_estimated_delivery_date AS DATE),
+                                    CAST(d.order_delivered_customer_date AS DATE)) AS INTEGER) END) AS avg_days_late
+FROM fact_order_items i JOIN dim_delivery d ON i.order_id = d.order_id
+WHERE d.order_delivered_customer_date IS NOT NULL
+GROUP BY i.seller_id
+"""
+)
+
 # Every job with reference SQL, by job name.
 REFERENCE_SQL: dict[str, str] = {
     "cast_standard": CAST_STANDARD_SQL,
@@ -830,4 +845,5 @@ REFERENCE_SQL: dict[str, str] = {
     "incremental_silver_merge": SILVER_ORDERS_SQL,
     "incremental_mart_refresh": MART_SALES_DAILY_SQL,
     "silver_snapshot": SILVER_SNAPSHOT_SQL,
+    "seller_late_delivery": SELLER_LATE_DELIVERY_SQL,
 }

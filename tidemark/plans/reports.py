@@ -101,3 +101,36 @@ def delivery_days_quantiles_approx(fact_orders: DataFrame, delivery_dim: DataFra
             F.col("q")[2].cast("int").alias("p99"),
         )
     )
+
+
+def seller_late_delivery(fact_items: DataFrame, delivery_dim: DataFrame) -> DataFrame:
+    """Per seller: delivered items, items delivered after the estimate, rate and mean days late.
+
+    Only items of orders with a delivery time count; an item counts once per row,
+    so a seller with two items in a late order has two late items.
+    """
+    delivery = delivery_dim.filter(F.col("order_delivered_customer_date").isNotNull()).select(
+        "order_id",
+        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late"),
+        F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_estimated_delivery_date")).alias(
+            "days_after_estimate"
+        ),
+    )
+    late = F.coalesce(F.col("late"), F.lit(False))
+    return (
+        fact_items.select("order_id", "seller_id")
+        .join(delivery, "order_id", "inner")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("delivered_items"),
+            F.count_if(late).alias("late_items"),
+            F.avg(F.when(late, F.col("days_after_estimate"))).alias("avg_days_late"),
+        )
+        .select(
+            "seller_id",
+            "delivered_items",
+            "late_items",
+            percent(F.col("late_items"), F.col("delivered_items")).alias("late_rate"),
+            "avg_days_late",
+        )
+    )
