@@ -284,9 +284,9 @@ def refresh_daily_sales(
         merged = recomputed
     staging = f"{mart_path.rstrip('/')}_staging"
     merged.write.mode("overwrite").parquet(staging)
-    spark.read.schema(DAILY_SALES_SCHEMA).parquet(staging).repartitionByRange("day").sortWithinPartitions("day").write.mode("overwrite").parquet(
-        mart_path
-    )
+    # One row per day: the rows keep their partitioning and are only sorted within it.
+    staged = spark.read.schema(DAILY_SALES_SCHEMA).parquet(staging)
+    staged.sortWithinPartitions("day").write.mode("overwrite").parquet(mart_path)
 
 
 DAILY_SALES_TABLES = (ORDERS, CUSTOMERS, ORDER_ITEMS, PAYMENTS, REVIEWS)
