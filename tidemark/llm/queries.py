@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.window import Window
 
-from tidemark.llm import decontamination, mixing, quality_rules, simhash, token_files
+from tidemark.llm import chat, decontamination, licenses, mixing, quality_model, quality_rules, simhash, token_files, toxicity, url_rules
 from tidemark.sources.store import new_run_folder
 
 
@@ -83,3 +83,70 @@ def token_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def word_tokenizer() -> str:
     """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Every conversation formatted for training, with digests of what can be read back from it."""
+    formatted = chat.rendered(chat.final_messages(chat.events_of_turns(turns)))
+    read = formatted.withColumn("turns", chat.read_back(F.col("formatted")))
+    spoken = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    learned = F.transform("loss_spans", lambda span: chat.unescaped(F.substring("formatted", span["start"] + 1, span["end"] - span["start"])))
+    read = read.withColumn("learned", F.array_join(learned, ""))
+    return read.select(
+        F.col("conversation").alias("conv_id"),
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(spoken, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
+#: Crawl rules by host and path; the longest that fits a URL wins.
+CRAWL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's host and path, the crawl rule that fits it, and whether it may be crawled."""
+    rules = [url_rules.prefix_rule(*rule) for rule in CRAWL_RULES] + [url_rules.word_rule(word) for word in url_rules.UNWANTED_WORDS.split()]
+    pages = _table(spark, source_dir, "pages").select("page_id", "url")
+    judged = url_rules.judged_pages(pages, url_rules.rule_table(spark, rules))
+    return judged.select("page.page_id", url_rules.host_of("page.url").alias("host"), url_rules.path_of("page.url").alias("path"), "judged.*")
+
+
+def license_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its licences: short phrases, counted and placed, and longer notices."""
+    found = licenses.scanned(_table(spark, source_dir, "documents"), licenses.PHRASES + licenses.NOTICES)
+    phrases = F.slice("places", 1, len(licenses.PHRASES))
+    starts = F.flatten(F.transform(phrases, lambda place: place["starts"]))
+    labels = lambda places: F.array_join(
+        F.array_sort(F.array_distinct(F.transform(F.filter(places, lambda place: F.size(place["starts"]) > 0), lambda place: place["label"]))), ","
+    )
+    return found.withColumn("starts", starts).select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        F.size("starts").cast("bigint").alias("n_base"),
+        F.array_min("starts").cast("bigint").alias("first_word"),
+        F.array_max("starts").cast("bigint").alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("places")).alias("labels"),
+        F.array_max(F.transform("places", lambda place: place["score"])).alias("score"),
+    )
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document scored for quality by a model that never saw the held-out third of the labels."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labelled = docs.where(~held_out).join(_table(spark, source_dir, "labels").select("doc_id", "quality"), "doc_id")
+    score = quality_model.quality_score(quality_model.fit_on(labelled, "text", "quality"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its probabilities of being poor and of being toxic, in this order of the chain."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, source_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
+    scored = toxicity.category_probabilities(docs, toxicity.fit_chain(docs.join(labels, "doc_id"), ["poor", "toxic"]))
+    return scored.select(F.col("id").alias("doc_id"), F.col("p1").alias("score"), (F.col("p1") >= 0.5).alias("toxic"), F.col("p0").alias("poor_score"))

@@ -43,7 +43,7 @@ MAGIC = b"TKBITS01"
 TAIL = "<QQQI"
 BLOCK_IDS = 1 << 16
 #: Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -60,10 +60,10 @@ def unpack(data: bytes, n_ids: int, bits: int) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts with a tokenizer whose ids for a text are those of its words in a row.
+    """Encodes texts with a tokenizer that lower-cases and never joins across white space or from letters to stops.
 
-    That holds for tokenizers that never join across white space.  Each distinct word is
-    encoded once and remembered.
+    A text's ids are then those of its words in a row, so each distinct word is encoded once
+    and remembered, as little-endian bytes that join quickly.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -71,17 +71,42 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: list[bytes], end_id: int) -> Iterator[np.ndarray]:
+        end = end_id.to_bytes(4, "little")
         for text in texts:
             words = plain_words(text)
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-            new = list(set(words) - self.known.keys())
-            coded = self.tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)
-            self.known.update(zip(new, (word.ids for word in coded), strict=True))
-            yield np.fromiter(chain(chain.from_iterable(map(self.known.__getitem__, words)), (end_id,)), np.uint32)
+            self._learn([word for word in set(words) if word not in self.known])
+            yield np.frombuffer(b"".join([*map(self.known.__getitem__, words), end]), "<u4")
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember new words; those that differ from another in case or final stops take its ids."""
+        parts = [_parts(word) for word in words]
+        self._encode([part for part in set(chain.from_iterable(parts)) if part not in self.known])
+        self.known.update((word, b"".join(map(self.known.__getitem__, own))) for word, own in zip(words, parts, strict=True))
+
+    def _encode(self, words: list[bytes]) -> None:
+        """Encode the words as one text, which is faster than one by one, and part the ids again."""
+        if not words:
+            return
+        texts = [word.decode() for word in words]
+        coded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(coded.ids, "<u4").tobytes()
+        starts = [start for start, _ in coded.offsets]
+        ends = (4 * np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts]))).tolist()
+        self.known.update((word, ids[a:b]) for word, a, b in zip(words, [0, *ends], ends, strict=False))
+
+
+def _parts(word: bytes) -> tuple[bytes, ...]:
+    """The lower-cased word, with commas and full stops after its last letter apart."""
+    if b"<|" in word:  # may hold a special token, which has to keep its case
+        return (word,)
+    word = word.lower()
+    stem = word.rstrip(b".,")
+    return (stem, word[len(stem) :]) if len(stem) < len(word) and stem[-1:].isalpha() else (word,)
 
 
 def _encoder(tokenizer_file: str) -> Encoder:
