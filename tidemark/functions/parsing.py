@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 Parser = Callable[[Column], Column]
 
 # Grammar of integer text after trimming surrounding spaces: optional sign, digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Grammar of decimal text: optional sign, digits with at most one dot, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Grammar of timestamp text: exactly yyyy-MM-dd HH:mm:ss, hours 00-23, minutes and seconds 00-59.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # Grammar accepted by the truncating integer parser: an optional fraction after the digits.
-TRUNCATABLE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+TRUNCATABLE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 

@@ -70,7 +70,7 @@ def classify(df: DataFrame, parsers: Mapping[str, Parser], rules: Sequence[Rule]
         .otherwise(F.lit(None).cast("string"))
     )
     reasons = F.when(F.size(cast_reasons) > 0, cast_reasons).when(F.size(rule_reasons) > 0, rule_reasons)
-    assessed = typed.select("*", stage.alias(STAGE), reasons.alias(REASONS))
+    assessed = typed.select("*", stage.alias(STAGE), reasons.cast("array<string>").alias(REASONS))
     # Observing the assessed rows records the row audit (read, corrupt, invalid) with
     # every action over them.  It also keeps Catalyst from inlining the typing
     # projection into later filters on ``stage``, so each parser runs once per row.

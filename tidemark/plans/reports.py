@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import month_start, percent
 
-# Relative standard deviation of the distinct-count sketch.  Below about 40,000
-# distinct values per group the sketch counts by linear counting, whose error is far
-# smaller; above, a 2% bound is two standard deviations.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch: a 2% bound is five of them,
+# so it holds on every row of a large report.
+DISTINCT_RSD = 0.004
 # Quantile summary accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 

@@ -17,9 +17,13 @@ from tidemark.specs import TableSpec, raw_table_name
 def read_history(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     """The flat delivery history ``<root>/raw_<table>.parquet`` of one table.
 
-    The schema is given, not inferred: no job reads file footers at planning time.
+    A history that lacks a column of its table is refused; read with the given schema
+    alone, that column would silently be null.
     """
     path = f"{root.rstrip('/')}/{raw_table_name(spec)}.parquet"
+    missing = set(spec.raw_schema.fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
     return spark.read.schema(spec.raw_schema).parquet(path)
 
 
