@@ -148,5 +148,7 @@ def toxicity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its probabilities of being poor and of being toxic, in this order of the chain."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     labels = _table(spark, source_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
-    scored = toxicity.category_probabilities(docs, toxicity.fit_chain(docs.join(labels, "doc_id"), ["poor", "toxic"]))
-    return scored.select(F.col("id").alias("doc_id"), F.col("p1").alias("score"), (F.col("p1") >= 0.5).alias("toxic"), F.col("p0").alias("poor_score"))
+    chain = toxicity.fit_chain(docs.join(labels, "doc_id"), ["poor", "toxic"])
+    scored = docs.select("doc_id", toxicity.category_probabilities(chain).alias("chances"))
+    poor, toxic = F.col("chances")[0], F.col("chances")[1]
+    return scored.select("doc_id", toxic.alias("score"), (toxic >= 0.5).alias("toxic"), poor.alias("poor_score"))
