@@ -5,22 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money and coordinates are accumulated as decimals so that a total does not depend
-# on the order in which partitions are combined; the result is handed back as double.
-EXACT_SUM_TYPE = "decimal(38,12)"
-
-
-def exact_sum(col: Column | str) -> Column:
-    """Null-skipping sum of a double column, independent of row order."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(EXACT_SUM_TYPE)).cast("double")
-
-
-def exact_mean(col: Column | str) -> Column:
-    """Null-skipping mean of a double column, independent of row order; null if no value."""
-    c = F.col(col) if isinstance(col, str) else col
-    return exact_sum(c) / F.nullif(F.count(c), F.lit(0))
-
 
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` as double; null when ``whole`` is zero."""

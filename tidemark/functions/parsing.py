@@ -9,6 +9,7 @@ other parser of the same shape into :func:`tidemark.operators.quality.classify`.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -20,13 +21,24 @@ Parser = Callable[[Column], Column]
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Grammar of decimal text: optional sign, digits with at most one dot, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# Grammar of timestamp text: exactly yyyy-MM-dd HH:mm:ss, hours 00-23, minutes and seconds 00-59.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+# Digits of each timestamp field, from years to seconds.
+TIMESTAMP_FIELDS = {
+    "yyyy": "[0-9]{4}",
+    "MM": "[0-9]{2}",
+    "dd": "[0-9]{2}",
+    "HH": "([01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
 # Grammar accepted by the truncating integer parser: an optional fraction after the digits.
 TRUNCATABLE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Text read as a boolean, in lower case.
+TRUE_WORDS = ("t", "true", "y", "yes", "1")
+FALSE_WORDS = ("f", "false", "n", "no", "0")
+
 
 def parse_int(text: Column) -> Column:
     """32-bit integer from text such as ``' 12'`` or ``'+4'``; null for ``'2.5'``, ``'1e2'``."""
@@ -42,20 +54,36 @@ def parse_double(text: Column) -> Column:
     return F.when(trimmed.rlike(DECIMAL_PATTERN) & finite, value)
 
 
-def parse_timestamp(text: Column) -> Column:
-    """Wall-clock ``timestamp_ntz`` from exactly ``yyyy-MM-dd HH:mm:ss`` on a real date.
+def timestamp_parser(layout: str = TIMESTAMP_FORMAT) -> Parser:
+    """A parser of wall-clock ``timestamp_ntz`` from text that has exactly ``layout``.
 
-    No trimming, no other layout and no time zone: the value is built from its
+    A layout places ``yyyy``, ``MM`` and ``dd``, and where wanted ``HH``, ``mm`` and ``ss``,
+    among fixed characters (``dd/MM/yyyy HH:mm``); times left out are zero.  The date must
+    exist.  No trimming, no other layout and no time zone: the value is built from its
     fields, so the session time zone never shifts it.
     """
+    pattern = re.escape(layout)
+    for field, digits in TIMESTAMP_FIELDS.items():
+        pattern = pattern.replace(field, digits)
+
+    def part(text: Column, field: str) -> Column:
+        start = layout.find(field)
+        return F.substring(text, start + 1, len(field)).cast("int") if start >= 0 else F.lit(0)
+
+    def parse(text: Column) -> Column:
+        built = F.try_make_timestamp_ntz(*(part(text, field) for field in TIMESTAMP_FIELDS))
+        return F.when(text.rlike(f"^{pattern}\\z"), built)
+
+    return parse
+
+
+parse_timestamp = timestamp_parser()
 
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
 
-    built = F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
-    )
-    return F.when(text.rlike(TIMESTAMP_PATTERN), built)
+def parse_boolean(text: Column) -> Column:
+    """Boolean from yes/no text such as ``' Yes '``, ``'T'`` or ``'0'``; null for anything else."""
+    word = F.lower(F.trim(text))
+    return F.when(word.isin(*TRUE_WORDS), F.lit(True)).when(word.isin(*FALSE_WORDS), F.lit(False))
 
 
 def parse_int_truncating(text: Column) -> Column:
@@ -72,5 +100,6 @@ def parse_int_truncating(text: Column) -> Column:
 PARSERS: dict[str, Parser] = {
     "int": parse_int,
     "double": parse_double,
+    "boolean": parse_boolean,
     "timestamp": parse_timestamp,
 }

@@ -460,3 +460,16 @@ def seller_late_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per seller: delivered items, late items, late rate and mean days after the estimate."""
     star = _warehouse(spark, source_dir).star
     return reports.seller_late_delivery(star.fact_order_items, star.dim_delivery)
+
+
+def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per purchase month and payment type: paid amount, orders and share of the month's amount."""
+    warehouse = _warehouse(spark, source_dir)
+    return reports.payment_type_mix(warehouse.silver("payments"), warehouse.star.fact_orders)
+
+
+def buyer_seller_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per item sold: kilometres between buyer and seller, and the seller's mean distance."""
+    warehouse = _warehouse(spark, source_dir)
+    people_and_places = (warehouse.silver(name) for name in ("orders", "customers", "sellers", "geolocation"))
+    return reports.buyer_seller_distance(warehouse.star.fact_order_items, *people_and_places)

@@ -7,8 +7,7 @@ tests run these in DuckDB and compare them with the Spark jobs row for row.  The
 are written independently of the Spark code (plain SQL: window ranking, NOT EXISTS,
 COUNT DISTINCT), so agreement means two formulations give one answer.
 
-Money and coordinates are summed as DECIMAL(38,12) and handed back as DOUBLE, the
-same order-independent arithmetic the Spark jobs use.
+Money and coordinates are summed as DOUBLE, so totals agree up to rounding.
 """
 
 from __future__ import annotations
@@ -47,11 +46,11 @@ def _bad(c: str, parsed: str) -> str:
 
 
 def _money_sum(x: str) -> str:
-    return f"CAST(SUM(CAST({x} AS DECIMAL(38,12))) AS DOUBLE)"
+    return f"SUM({x})"
 
 
 def _money_mean(x: str) -> str:
-    return f"(CAST(SUM(CAST({x} AS DECIMAL(38,12))) AS DOUBLE) / NULLIF(COUNT({x}), 0))"
+    return f"AVG({x})"
 
 
 LINEAGE = "ingestion_timestamp, ingestion_date, batch_id, source_file"
@@ -789,6 +788,42 @@ GROUP BY i.seller_id
 """
 )
 
+PAYMENT_TYPE_MIX_SQL = _from_star(
+    """
+SELECT *, 100.0 * payment_total / SUM(payment_total) OVER (PARTITION BY month) AS amount_share
+FROM (
+  SELECT CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month, p.payment_type,
+         SUM(p.payment_value) AS payment_total, COUNT(DISTINCT p.order_id) AS orders
+  FROM silver_payments p JOIN fact_orders o ON p.order_id = o.order_id
+  GROUP BY 1, 2
+)
+"""
+)
+
+BUYER_SELLER_DISTANCE_SQL = _from_star(
+    f"""
+, centroid AS (
+  SELECT geolocation_zip_code_prefix AS zip, AVG(geolocation_lat) AS lat, AVG(geolocation_lng) AS lng
+  FROM ({SILVER_GEOLOCATION_SQL}) GROUP BY 1
+), item AS (
+  SELECT i.order_id, i.order_item_id, i.seller_id, c.customer_zip_code_prefix, s.seller_zip_code_prefix,
+         CASE WHEN a.zip IS NULL OR b.zip IS NULL THEN NULL WHEN a.zip = b.zip THEN 0.0
+              ELSE 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(a.lat - b.lat) / 2), 2)
+                + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lng - b.lng) / 2), 2)))) END AS km
+  FROM fact_order_items i
+  LEFT JOIN silver_orders o ON i.order_id = o.order_id
+  LEFT JOIN silver_customers c ON o.customer_id = c.customer_id
+  LEFT JOIN silver_sellers s ON i.seller_id = s.seller_id
+  LEFT JOIN centroid a ON c.customer_zip_code_prefix = a.zip
+  LEFT JOIN centroid b ON s.seller_zip_code_prefix = b.zip
+)
+SELECT order_id, order_item_id, seller_id, customer_zip_code_prefix, seller_zip_code_prefix,
+       km AS distance_km,
+       CASE WHEN seller_id IS NOT NULL THEN AVG(km) OVER (PARTITION BY seller_id) END AS seller_avg_distance_km
+FROM item
+"""
+)
+
 # Every job with reference SQL, by job name.
 REFERENCE_SQL: dict[str, str] = {
     "cast_standard": CAST_STANDARD_SQL,
@@ -846,4 +881,6 @@ REFERENCE_SQL: dict[str, str] = {
     "incremental_mart_refresh": MART_SALES_DAILY_SQL,
     "silver_snapshot": SILVER_SNAPSHOT_SQL,
     "seller_late_delivery": SELLER_LATE_DELIVERY_SQL,
+    "payment_type_mix": PAYMENT_TYPE_MIX_SQL,
+    "buyer_seller_distance": BUYER_SELLER_DISTANCE_SQL,
 }

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.expressions import exact_mean, exact_sum, month_start, months_crossed, percent
+from tidemark.functions.expressions import month_start, months_crossed, percent
 
 DELIVERED = "delivered"
 CANCELED = "canceled"
@@ -87,9 +87,9 @@ def sales_daily(fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame:
         .agg(
             F.sum("n_orders").cast("bigint").alias("total_orders"),
             F.count_if(F.col("delivered")).alias("orders_delivered"),
-            exact_sum(delivered_payment).alias("total_payments"),
-            exact_mean(delivered_payment).alias("avg_payments"),
-            exact_mean("review_score").alias("avg_review"),
+            F.sum(delivered_payment).alias("total_payments"),
+            F.avg(delivered_payment).alias("avg_payments"),
+            F.avg("review_score").alias("avg_review"),
             (F.sum("n_items") / F.sum("n_orders")).alias("items_per_order"),
         )
     )
@@ -104,9 +104,9 @@ def seller_metrics(fact_items: DataFrame, seller_reviews: DataFrame, delivery_di
     return scored.groupBy("seller_id").agg(
         F.count("order_item_id").alias("items_ordered"),
         F.count_if(_is(DELIVERED)).alias("items_sold"),
-        F.coalesce(exact_sum(delivered_price), F.lit(0.0)).alias("total_revenue"),
-        exact_mean(delivered_price).alias("avg_revenue"),
-        exact_mean("review_score").alias("avg_review_score"),
+        F.coalesce(F.sum(delivered_price), F.lit(0.0)).alias("total_revenue"),
+        F.avg(delivered_price).alias("avg_revenue"),
+        F.avg("review_score").alias("avg_review_score"),
         percent(F.count_if(_is(CANCELED)), F.count(F.lit(1))).alias("cancellation_rate"),
         F.avg("delivery_days").alias("avg_delivery_days"),
     )
@@ -120,9 +120,9 @@ def product_metrics(fact_items: DataFrame, product_reviews: DataFrame, product_d
         .agg(
             F.count(F.lit(1)).alias("total_orders"),
             percent(F.count_if(_is(CANCELED)), F.count(F.lit(1))).alias("cancelation_rate"),
-            F.coalesce(exact_sum(F.when(_is(DELIVERED), F.col("price"))), F.lit(0.0)).alias("total_revenue"),
-            exact_mean("price").alias("avg_price"),
-            exact_mean("review_score").alias("avg_review_score"),
+            F.coalesce(F.sum(F.when(_is(DELIVERED), F.col("price"))), F.lit(0.0)).alias("total_revenue"),
+            F.avg("price").alias("avg_price"),
+            F.avg("review_score").alias("avg_review_score"),
         )
     )
     return per_product.join(product_dim, "product_id", "left").select(
@@ -140,11 +140,11 @@ def customer_metrics(fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame
     """Per buyer person: orders, spend, purchase span, score, items and seller variety."""
     per_person = fact_orders.groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
-        exact_sum("payment_value").alias("total_spent"),
-        exact_mean("payment_value").alias("avg_order_value"),
+        F.sum("payment_value").alias("total_spent"),
+        F.avg("payment_value").alias("avg_order_value"),
         F.min("order_purchase_timestamp").alias("first_purchase_date"),
         F.max("order_purchase_timestamp").alias("last_purchase_date"),
-        exact_mean("review_score").alias("avg_review_score"),
+        F.avg("review_score").alias("avg_review_score"),
     )
     # Sum over orders of distinct sellers = distinct (order, seller) pairs, so the
     # mean sellers per order needs no order-level intermediate table.
@@ -188,10 +188,10 @@ def city_metrics(fact_orders: DataFrame, delivery_dim: DataFrame, seller_dim: Da
         .groupBy(F.col("customer_city").alias("city"), F.col("customer_state").alias("state"))
         .agg(
             F.count(F.lit(1)).alias("total_orders"),
-            exact_sum(delivered_payment).alias("total_payments"),
-            exact_mean(delivered_payment).alias("avg_payments"),
+            F.sum(delivered_payment).alias("total_payments"),
+            F.avg(delivered_payment).alias("avg_payments"),
             F.count_distinct("customer_unique_id").alias("total_customers"),
-            exact_mean("review_score").alias("avg_review_score"),
+            F.avg("review_score").alias("avg_review_score"),
             F.avg("delivery_days").alias("avg_delivery_days"),
             F.median("delivery_days").alias("median_delivery_days"),
             percent(F.count_if(F.col("late")), F.count(F.lit(1))).alias("late_delivery_rate"),

@@ -8,7 +8,7 @@ for delivery days), so their memory does not grow with the number of orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import month_start, percent
@@ -18,6 +18,7 @@ from tidemark.functions.expressions import month_start, percent
 DISTINCT_RSD = 0.004
 # Quantile summary accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
+EARTH_RADIUS_KM = 6371.0
 
 
 def category_cancellations(fact_items: DataFrame, product_dim: DataFrame) -> DataFrame:
@@ -133,3 +134,58 @@ def seller_late_delivery(fact_items: DataFrame, delivery_dim: DataFrame) -> Data
             "avg_days_late",
         )
     )
+
+
+def payment_type_mix(payments: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Per purchase month and payment type: paid amount, distinct orders, share of the month's amount."""
+    months = fact_orders.select("order_id", month_start(F.col("order_purchase_timestamp")).alias("month"))
+    per_order = payments.groupBy("order_id", "payment_type").agg(F.sum("payment_value").alias("paid"))
+    mix = (
+        per_order.join(months, "order_id", "inner")
+        .groupBy("month", "payment_type")
+        .agg(F.sum("paid").alias("payment_total"), F.count(F.lit(1)).alias("orders"))
+    )
+    month_total = F.sum("payment_total").over(Window.partitionBy("month"))
+    return mix.withColumn("amount_share", percent(F.col("payment_total"), month_total))
+
+
+def buyer_seller_distance(
+    fact_items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, geolocation: DataFrame
+) -> DataFrame:
+    """Per item: zip prefixes of buyer and seller, kilometres between them, and the seller's mean.
+
+    A prefix lies at the mean of its geolocation rows; an unknown prefix gives a null distance.
+    """
+    centroids = geolocation.groupBy(F.col("geolocation_zip_code_prefix").alias("zip")).agg(
+        F.avg("geolocation_lat").alias("lat"), F.avg("geolocation_lng").alias("lng")
+    )
+
+    def placed(people: DataFrame, id_column: str, zip_column: str, side: str) -> DataFrame:
+        known = people.select(id_column, F.col(zip_column).alias("zip")).join(centroids, "zip", "left")
+        return known.select(id_column, F.col("zip").alias(zip_column), F.struct("lat", "lng").alias(side))
+
+    buyers = placed(customers, "customer_id", "customer_zip_code_prefix", "buyer")
+    order_buyers = orders.select("order_id", "customer_id").join(buyers, "customer_id").drop("customer_id")
+    seller_places = placed(sellers, "seller_id", "seller_zip_code_prefix", "seller")
+    km = F.when(F.col("customer_zip_code_prefix") == F.col("seller_zip_code_prefix"), F.col("buyer.lat") * 0).otherwise(
+        _great_circle_km("buyer", "seller")
+    )
+    items = (
+        fact_items.select("order_id", "order_item_id", "seller_id")
+        .join(order_buyers, "order_id", "left")
+        .join(seller_places, "seller_id", "left")
+        .select(
+            "order_id", "order_item_id", "seller_id", "customer_zip_code_prefix", "seller_zip_code_prefix",
+            F.abs(km).alias("distance_km"),
+        )
+    )
+    means = items.groupBy("seller_id").agg(F.avg("distance_km").alias("seller_avg_distance_km"))
+    return items.join(means, "seller_id", "left").select(*items.columns, "seller_avg_distance_km")
+
+
+def _great_circle_km(a: str, b: str) -> Column:
+    """Haversine distance between two (lat, lng) structs in degrees."""
+    lat_a, lat_b = F.radians(f"{a}.lat"), F.radians(f"{b}.lat")
+    half_lng = F.radians(F.col(f"{a}.lng") - F.col(f"{b}.lng")) / 2
+    chord = F.pow(F.sin((lat_a - lat_b) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin(half_lng), 2)
+    return F.when(chord.isNotNull(), 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0)))))

@@ -22,7 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.expressions import exact_mean
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.quality import (
     CAST_STAGE,
@@ -89,8 +88,8 @@ def current_rows(valid: DataFrame, spec: TableSpec) -> DataFrame:
         return (
             fixed.groupBy(*spec.key)
             .agg(
-                exact_mean("geolocation_lat").alias("geolocation_lat"),
-                exact_mean("geolocation_lng").alias("geolocation_lng"),
+                F.avg("geolocation_lat").alias("geolocation_lat"),
+                F.avg("geolocation_lng").alias("geolocation_lng"),
             )
             .select(*spec.output_columns)
         )

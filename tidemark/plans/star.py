@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.expressions import calendar_days, exact_sum
+from tidemark.functions.expressions import calendar_days
 
 # Column order and types of every star table, as the warehouse stores them.
 STAR_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
@@ -145,7 +145,7 @@ def dim_reviews(reviews: DataFrame) -> DataFrame:
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
     """Total paid per order over all its payments (null order ids form one row)."""
-    return payments.groupBy("order_id").agg(exact_sum("payment_value").alias("payment_value"))
+    return payments.groupBy("order_id").agg(F.sum("payment_value").alias("payment_value"))
 
 
 def orders_enriched(orders: DataFrame, customers: DataFrame) -> DataFrame:
