@@ -3,6 +3,9 @@ from pyspark.sql import functions as F
 
 from tidemark import specs
 from tidemark.functions import parsing
+from tidemark.plans.incremental import merge_into_snapshot, read_snapshot
+from tidemark.plans.star import payments_per_order
+from tidemark.sources.csv import read_delivery
 from tidemark.sources.history import read_history
 
 
@@ -20,3 +23,37 @@ def test_history_without_a_column_is_refused(spark, data_dir, tmp_path):
     whole.drop(whole.columns[1]).write.parquet(f"{tmp_path}/{name}.parquet")
     with pytest.raises(ValueError, match=whole.columns[1]):
         read_history(spark, str(tmp_path), spec)
+
+
+def test_quoted_line_breaks_stay_in_their_row(spark, tmp_path):
+    for spec in specs.ALL_TABLES:
+        last = len(spec.source_columns) - 1
+        path = tmp_path / f"{spec.name}.csv"
+        path.write_text(",".join(spec.source_columns) + "\n" + "x," * last + '"two\nlines"\n')
+        assert [tuple(row)[last] for row in read_delivery(spark, str(path), spec).collect()] == ["two\nlines"]
+
+
+@pytest.mark.parametrize("amount", ["1e30", "1e-13"])
+def test_payment_totals_hold_any_amount(spark, amount):
+    payments = spark.createDataFrame([("a", float(amount)), ("a", float(amount)), ("b", None)], "order_id string, payment_value double")
+    totals = {row.order_id: row.payment_value for row in payments_per_order(payments).collect()}
+    assert totals == {"a": 2 * float(amount), "b": None}
+
+
+def test_corrected_batch_clears_its_rejects(spark, tmp_path):
+    order = ["o", "c", "delivered", "not a time", None, None, None, None]
+    lineage = "timestamp_ntz'2018-10-20 02:00:00' ingestion_timestamp, date'2018-10-20' ingestion_date, '20181020020000' batch_id, 'orders_dataset' source_file"
+    snapshot, quarantine = f"{tmp_path}/orders", f"{tmp_path}/quarantine"
+    for bought, rejected in [("not a time", 1), ("2018-01-02 03:04:05", 0)]:
+        order[3] = bought
+        batch = spark.createDataFrame([order], specs.ORDERS.text_schema).selectExpr("*", *lineage.split(", "))
+        merge_into_snapshot(spark, batch, specs.ORDERS, snapshot, quarantine)
+        assert spark.read.parquet(quarantine).count() == rejected
+    assert read_snapshot(spark, snapshot, specs.ORDERS).count() == 1
+
+
+def test_other_timestamp_layouts_and_booleans(spark):
+    row = spark.createDataFrame([("31/12/2017 14:22", "31/02/2017 14:22", " Yes ", "0", "maybe\n")], "a string, b string, c string, d string, e string")
+    slashed = parsing.timestamp_parser("dd/MM/yyyy HH:mm")
+    typed = row.select(slashed(F.col("a")).cast("string"), slashed(F.col("b")), *(parsing.parse_boolean(F.col(c)) for c in "cde"))
+    assert tuple(typed.first()) == ("2017-12-31 14:22:00", None, True, False, None)

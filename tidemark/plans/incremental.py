@@ -168,11 +168,9 @@ def batch_candidates(batch: DataFrame, spec: TableSpec) -> tuple[DataFrame, Data
     return fixed.select(*_snapshot_columns(spec)), rejected_rows(classified)
 
 
-def write_rejects(rejects: DataFrame, quarantine_path: str, partition_by: str = "batch_id") -> None:
-    """Replace the quarantine partitions present in ``rejects``; other partitions stay."""
-    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(
-        quarantine_path
-    )
+def write_rejects(rejects: DataFrame, quarantine_path: str, partition: str, value: object) -> None:
+    """Replace one partition of a quarantine, also when nothing was rejected; the others stay."""
+    rejects.drop(partition).write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/{partition}={value}")
 
 
 def merge_into_snapshot(
@@ -188,7 +186,8 @@ def merge_into_snapshot(
     The batch's rejects replace that batch's quarantine partition.
     """
     candidates, rejects = batch_candidates(batch, spec)
-    write_rejects(rejects, quarantine_path)
+    for row in batch.select("batch_id").distinct().collect():
+        write_rejects(rejects.where(F.col("batch_id") == row.batch_id), quarantine_path, "batch_id", row.batch_id)
     merge_candidates(spark, candidates, spec, snapshot_path, buckets)
     return candidates
 

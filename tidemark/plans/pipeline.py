@@ -12,7 +12,8 @@ Folder layout under one warehouse root::
 
 A refresh is a list of named steps.  Each step replaces whole tables and then
 appends its name to ``_progress``; a restarted refresh skips finished steps and
-redoes the first unfinished one from scratch.  Bronze steps overwrite only their
+redoes the first unfinished one from scratch.  The steps after bronze are recorded
+for the set of batches they cover, so a new batch makes all of them run again.  Bronze steps overwrite only their
 own batch partitions, so a batch is never ingested twice.  Every layer is read back
 from storage by the next one, which cuts lineage between steps: a lost executor
 recomputes at most one step's tasks.
@@ -21,8 +22,10 @@ recomputes at most one step's tasks.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -201,18 +204,36 @@ def run_steps(
     store: WarehouseStore,
     steps: Sequence[Step],
     after_step: Callable[[str], None] | None = None,
+    covering: str = "",
 ) -> None:
-    """Run the unfinished steps in order, recording each one when it completes."""
+    """Run the unfinished steps in order, recording each one when it completes.
+
+    A step counts as finished only for the same ``covering``, which names its input.
+    """
     done = finished_steps(spark, store)
     for name, action in steps:
-        if name in done:
+        record = f"{name}:{covering}" if covering else name
+        if record in done:
             continue
         action()
-        _mark_finished(spark, store, name)
+        _mark_finished(spark, store, record)
         if after_step is not None:
             after_step(name)
 
 
+def _digest(names: Iterable[str]) -> str:
+    return hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()[:16]
+
+
+def refresh_layers(
+    spark: SparkSession, store: WarehouseStore, bronze: Sequence[Step], after_step: Callable[[str], None] | None = None
+) -> None:
+    """Bring bronze up to date, then every layer above it unless it covers the same batches already."""
+    run_steps(spark, store, bronze, after_step)
+    ingested = _digest(step for step in finished_steps(spark, store) if step.startswith("bronze:"))
+    run_steps(spark, store, layer_steps(spark, store), after_step, covering=ingested)
+
+
 def layer_steps(spark: SparkSession, store: WarehouseStore) -> list[Step]:
     """Silver (with quarantine and audit), star and marts, each read from the layer below."""
     return [
@@ -238,7 +259,7 @@ def refresh_from_deliveries(
         (f"bronze:{run_time:%Y%m%d%H%M%S}", lambda t=run_time, d=deliveries: ingest_batch(spark, d, t, store.bronze))
         for run_time, deliveries in batches
     ]
-    run_steps(spark, store, steps + layer_steps(spark, store), after_step)
+    refresh_layers(spark, store, steps, after_step)
     return store
 
 
@@ -249,10 +270,13 @@ def refresh_from_history(spark: SparkSession, source_dir: str, root: str) -> War
     replaces exactly the batches present, so a rerun never duplicates a batch.
     """
     store = WarehouseStore(root)
+    histories = [(spec, read_history(spark, source_dir, spec)) for spec in ALL_TABLES]
+    ids = reduce(DataFrame.union, (history.select("batch_id") for _, history in histories)).distinct()
+    batches = _digest(str(row.batch_id) for row in ids.collect())
     steps: list[Step] = [
-        ("bronze", lambda: [append_batch(read_history(spark, source_dir, s), store.bronze, s) for s in ALL_TABLES])
+        (f"bronze:{batches}", lambda: [append_batch(rows, store.bronze, spec) for spec, rows in histories])
     ]
-    run_steps(spark, store, steps + layer_steps(spark, store))
+    refresh_layers(spark, store, steps)
     return store
 
 

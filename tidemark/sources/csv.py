@@ -2,18 +2,19 @@
 
 Quoting follows RFC 4180: a field holding a comma, quote or line break is quoted
 and inner quotes are doubled.  Nothing is trimmed or inferred, and an empty field
-is null.  Free-text tables are read in multi-line mode so a quoted CR LF stays in
-its field; other tables are not, since multi-line files cannot be split.
+is null.  Any table may hold a quoted line break, so all are read in multi-line mode.
+Such files are not split: deliver a large table as many files to read it in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.specs import TableSpec
 
 READ_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "inferSchema": "false",
@@ -23,15 +24,11 @@ READ_OPTIONS = {
 }
 
 
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(**READ_OPTIONS).option("multiLine", "true" if multiline else "false")
-
-
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV with the header's column names, every column as text."""
-    return _reader(spark, multiline).csv(path)
+    return spark.read.options(**READ_OPTIONS).csv(path)
 
 
 def read_delivery(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """One table's delivery, columns matched by header name, in the table's order."""
-    return read_csv_text(spark, path, spec.multiline_text).select(*spec.source_columns)
+    return read_csv_text(spark, path).select(*spec.source_columns)

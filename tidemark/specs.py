@@ -60,7 +60,6 @@ class TableSpec:
     rules: tuple[Rule, ...] = ()
     key: tuple[str, ...] = ()
     output_columns: tuple[str, ...] = ()
-    multiline_text: bool = False
 
     @property
     def bronze_name(self) -> str:
@@ -279,7 +278,6 @@ REVIEWS = TableSpec(
         "review_answer_timestamp",
         "ingestion_timestamp",
     ),
-    multiline_text=True,
 )
 
 GEOLOCATION = TableSpec(

@@ -27,7 +27,6 @@ def delivery_stream(spark: SparkSession, landing: str, spec: TableSpec) -> DataF
     files = (
         spark.readStream.schema(spec.text_schema)
         .options(**READ_OPTIONS)
-        .option("multiLine", "true" if spec.multiline_text else "false")
         .csv(f"{landing.rstrip('/')}/{spec.dataset}/*/*.csv")
     )
     batch_id = F.regexp_extract(F.col("_metadata.file_path"), BATCH_FOLDER, 1)

@@ -74,7 +74,7 @@ class OrdersUpsert:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         candidates, rejects = batch_candidates(batch, ORDERS)
-        write_rejects(rejects.withColumn("epoch", F.lit(epoch_id)), self.quarantine, partition_by="epoch")
+        write_rejects(rejects, self.quarantine, "epoch", epoch_id)
         staged = f"{self.root}/_epoch_candidates"
         candidates.write.mode("overwrite").parquet(staged)
         candidates = spark.read.parquet(staged)
