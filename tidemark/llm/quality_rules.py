@@ -2,17 +2,21 @@
 
 A text first has to pass two plain rules: enough words, and not mostly repeated passages.
 Then its histogram of character classes and its histogram of common words are compared with
-those of its language by Jensen-Shannon distance (0 equal, 1 disjoint).  Shouting, symbol
-noise, tables and word lists sit far from running prose in one or the other.
+those of its language by Jensen-Shannon distance (0 equal, 1 disjoint).  Shouting and symbol
+noise sit far from running prose in the first; tables and word lists are off in both.
 
 The references are measured over all documents of each language that have enough words.
-Small samples diverge by chance, so each histogram is judged only above a minimum length.
+Short texts diverge more by chance, so how far a text may be off, both distances taken
+together, follows from the spread among all documents of its language and length.  Texts
+that change between languages are compared with mixtures of the references.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,23 +33,33 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se ce il",
 }
 SYMBOLS = b"#*$%&|<>"
+#: Every language's common words, in one order for all texts.
+WORDS = sorted({word.encode() for words in COMMON_WORDS.values() for word in words.split()})
 #: Classes of bytes: white space, lower-case vowels, other lower-case letters, capitals, digits,
-#: sentence marks and other ASCII.  Bytes of non-ASCII characters fall in none of them.
+#: sentence marks, column separators and other ASCII.  Bytes of non-ASCII characters fall in none.
 CHARACTER_CLASSES = (
-    b" \t\n\r\v\f",
+    b" \n\r\v\f",
     b"aeiou",
     b"bcdfghjklmnpqrstvwxyz",
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     b"0123456789",
     b".,;:?'\"()-",
-    b"!#$%&*+/<=>@[\\]^_`{|}~",
+    b"|\t",
+    b"!#$%&*+/<=>@[\\]^_`{}~",
 )
+#: Shares of a second language that texts are compared with.
+SECOND_SHARES = np.arange(1, 7) / 8
 BASE = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, base_failed boolean"
 
 
 @dataclass(frozen=True)
 class Limits:
-    """Thresholds of the rules; distances are between 0 and 1."""
+    """Thresholds of the rules; distances are between 0 and 1.
+
+    ``fence`` is how many interquartile ranges above the upper quartile of its language and
+    length a text's distance may lie.  Where fewer than ``min_spread`` different distances are
+    known, those of shorter texts count; the two fixed distances hold everywhere.
+    """
 
     min_words: int = 50
     max_repeated_share: float = 0.5
@@ -54,6 +68,8 @@ class Limits:
     min_characters: int = 200
     max_word_distance: float = 0.35
     min_words_for_histogram: int = 100
+    fence: float = 1.5
+    min_spread: int = 30
 
 
 LIMITS = Limits()
@@ -92,78 +108,120 @@ def _repeated_words(words: list[bytes], size: int) -> int:
     return total
 
 
-def _histograms(text: bytes, languages: list[str]) -> tuple[list[int], list[list[int]]]:
-    """Characters by class, and for each language its common words and all other words."""
+def _histograms(text: bytes) -> list[int]:
+    """Bytes by character class, then the counts of all common words and of other words."""
     classes = [len(text) - len(text.translate(None, members)) for members in CHARACTER_CLASSES]
     words = Counter(folded_words(text))
-    total = words.total()
-    common = [[words[word] for word in _common(language)] for language in languages]
-    return [*classes, len(text) - sum(classes)], [[*counts, total - sum(counts)] for counts in common]
+    common = [words[word] for word in WORDS]
+    return [*classes, len(text) - sum(classes), *common, words.total() - sum(common)]
+
+
+def _shares(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both histograms as shares; an empty one stays zero."""
+    parts = np.split(np.asarray(counts, float), [len(CHARACTER_CLASSES) + 1])
+    return parts[0] / max(1, parts[0].sum()), parts[1] / max(1, parts[1].sum())
+
+
+def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance of the shares ``p`` from each row of ``q``."""
+    entropy = lambda x: -np.sum(x * np.log2(np.where(x > 0, x, 1)), axis=-1)
+    return np.sqrt(np.maximum(0, entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2))
+
+
+class References(NamedTuple):
+    """For each language, its two histograms alone and mixed with others, as rows of shares,
+    and the largest distance by length class, shortest first."""
+
+    shares: dict[str, tuple[np.ndarray, np.ndarray]]
+    largest: dict[str, dict[int, float]]
 
 
-def _common(language: str) -> list[bytes]:
-    return [word.encode() for word in COMMON_WORDS[language].split()]
+def _mixtures(counts: dict[str, np.ndarray]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    alone = {name: _shares(values) for name, values in counts.items()}
+    mixed = lambda own, i: [own[i], *((1 - part) * own[i] + part * other[i] for other in alone.values() if other is not own for part in SECOND_SHARES)]
+    return {name: (np.array(mixed(own, 0)), np.array(mixed(own, 1))) for name, own in alone.items()}
 
 
-def distance(p: np.ndarray, q: np.ndarray) -> float:
-    """Jensen-Shannon distance of two histograms of counts; an empty one is at distance 0."""
-    if not p.sum() or not q.sum():
-        return 0.0
-    p, q = p / p.sum(), q / q.sum()
-    middle = (p + q) / 2
-    entropy = lambda x: -np.sum(x[x > 0] * np.log2(x[x > 0]))
-    return float(np.sqrt(max(0.0, entropy(middle) - (entropy(p) + entropy(q)) / 2)))
+def _length_class(n_words: int) -> int:
+    """Texts of one class differ in length by less than a factor of two."""
+    return n_words.bit_length()
 
 
-def fit_references(docs: DataFrame, text: str = "text", language: str = "lang", limits: Limits = LIMITS) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Character-class and common-word histograms of each language, over all its documents with enough words.
+def _nearest(text: bytes, name: str | None, shares: dict[str, tuple[np.ndarray, np.ndarray]]) -> tuple[str, float, float]:
+    """The language, and both distances, of the reference nearest to a text in language ``name``."""
+    characters, words = _shares(_histograms(text))
+    found = []
+    for language in [name] if name in shares else shares:
+        by_characters, by_words = distance(characters, shares[language][0]), distance(words, shares[language][1])
+        best = int(np.argmin(np.hypot(by_characters, by_words)))
+        found.append((language, float(by_characters[best]), float(by_words[best])))
+    return min(found, key=lambda near: math.hypot(*near[1:]))
+
+
+def fit_references(docs: DataFrame, text: str = "text", language: str = "lang", limits: Limits = LIMITS) -> References:
+    """Histograms of each language over all its documents with enough words, and the spread around them.
 
     Only languages in ``COMMON_WORDS`` have references, so what reaches the driver is a few
     numbers for each of them.  A language without such documents gets no reference.
     """
 
     @F.arrow_udf("array<bigint>")
-    def counts(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        rows = []
-        for body, name in zip(texts.to_pylist(), languages.to_pylist(), strict=True):
-            if body is None or len(plain_words(body)) < limits.min_words:
-                rows.append(None)
-                continue
-            classes, (words,) = _histograms(body, [name])
-            rows.append([*classes, *words])
-        return pa.array(rows, pa.list_(pa.int64()))
-
-    known = docs.where(F.col(language).isin(*COMMON_WORDS)).select(F.col(language).alias("language"), F.posexplode(counts(encoded(text), F.col(language))))
+    def counts(texts: pa.Array) -> pa.Array:
+        bodies = (body or b"" for body in texts.to_pylist())
+        return pa.array([_histograms(body) if len(plain_words(body)) >= limits.min_words else None for body in bodies], pa.list_(pa.int64()))
+
+    known = docs.where(F.col(language).isin(*COMMON_WORDS)).select(F.col(language).alias("language"), encoded(text).alias("body"))
     sums: dict[str, dict[int, int]] = {}
-    for row in known.groupBy("language", "pos").agg(F.sum("col").alias("n")).collect():
+    for row in known.select("language", F.posexplode(counts("body"))).groupBy("language", "pos").agg(F.sum("col").alias("n")).collect():
         sums.setdefault(row["language"], {})[row["pos"]] = row["n"]
-    size = len(CHARACTER_CLASSES) + 1
-    found = {name: np.array([by_place[i] for i in range(len(by_place))], dtype=float) for name, by_place in sums.items()}
-    return {name: (values[:size], values[size:]) for name, values in sorted(found.items())}
+    shares = _mixtures({name: np.array([by_place[i] for i in range(len(by_place))], float) for name, by_place in sorted(sums.items())})
+    return References(shares, _largest_distances(known, shares, limits) if shares else {})
+
 
+def _largest_distances(known: DataFrame, shares: dict[str, tuple[np.ndarray, np.ndarray]], limits: Limits) -> dict[str, dict[int, float]]:
+    """The upper fence of the distances of each language and length class; copies of a text count once."""
 
-def judged(references: dict[str, tuple[np.ndarray, np.ndarray]], text: str = "text", language: str = "lang", limits: Limits = LIMITS) -> Column:
+    @F.arrow_udf("struct<length:int,distance:double>")
+    def placed(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        rows = []
+        for body, name in zip(texts.to_pylist(), languages.to_pylist(), strict=True):
+            n_words, *_, failed = measure(body or b"", limits)
+            rows.append(None if failed else {"length": _length_class(n_words), "distance": math.hypot(*_nearest(body, name, shares)[1:])})
+        return pa.array(rows, pa.struct([("length", pa.int32()), ("distance", pa.float64())]))
+
+    each = known.select("language", placed("body", "language").alias("placed")).select("language", "placed.*").distinct()
+    quartiles = F.percentile_approx("distance", [0.25, 0.75]).alias("quartiles")
+    spreads = each.groupBy("language", "length").agg(F.count("distance").alias("n"), quartiles).collect()
+    largest: dict[str, dict[int, float]] = {}
+    # Texts without a length are left out here: a filter in the query would measure every text twice.
+    for row in sorted((row for row in spreads if row["length"] and row["n"] >= limits.min_spread), key=lambda row: row["length"]):
+        low, high = row["quartiles"]
+        largest.setdefault(row["language"], {})[row["length"]] = high + limits.fence * (high - low)
+    return largest
+
+
+def judged(references: References, text: str = "text", language: str = "lang", limits: Limits = LIMITS) -> Column:
     """A struct column with the plain counts, both distances, and whether the text is ``kept``.
 
-    A text in a language without reference is compared with the nearest of all references; a
-    histogram below its minimum length, or without any reference, has distance null and
-    never rejects.  Null counts as an empty text, which fails the plain rules.
+    A text in a language without reference is compared with the nearest of all references.
+    The distances are null, and never reject, if there is no reference at all or the text
+    fails the plain rules anyway.  Null counts as an empty text, which does.
     """
-    names = list(references)
+    shares, largest = references
 
     def judge(body: bytes | None, name: str | None) -> tuple:
         body = body or b""
         base = measure(body, limits)
-        against = [name] if name in references else names
-        characters = words = None
-        if against and not base[-1]:
-            classes, by_language = _histograms(body, against)
-            if len(body) >= limits.min_characters:
-                characters = min(distance(np.array(classes), references[x][0]) for x in against)
-            if base[0] >= limits.min_words_for_histogram:
-                words = min(distance(np.array(counts), references[x][1]) for counts, x in zip(by_language, against, strict=True))
-        near = (characters or 0) <= limits.max_character_distance and (words or 0) <= limits.max_word_distance
-        return (*base, characters, words, near and not base[-1])
+        if base[-1] or not shares:
+            return (*base, None, None, not base[-1])
+        nearest, characters, words = _nearest(body, name, shares)
+        known = [most for length, most in largest.get(nearest, {}).items() if length <= _length_class(base[0])]
+        near = (
+            math.hypot(characters, words) <= (known[-1] if known else math.inf)
+            and (characters <= limits.max_character_distance or len(body) < limits.min_characters)
+            and (words <= limits.max_word_distance or base[0] < limits.min_words_for_histogram)
+        )
+        return (*base, characters, words, near)
 
     fields = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.float64(), pa.bool_()]
     labels = [part.split()[0] for part in BASE.split(", ")] + ["character_distance", "word_distance", "kept"]
