@@ -101,8 +101,13 @@ class Encoder:
 
 
 def _parts(word: bytes) -> tuple[bytes, ...]:
-    """The lower-cased word, with commas and full stops after its last letter apart."""
-    if b"<|" in word:  # may hold a special token, which has to keep its case
+    """The lower-cased word, with commas and full stops after its last letter apart.
+
+    Other than plain ASCII words stay as they are: the tokenizer composes characters before it
+    lower-cases, and some capitals with a combining mark have a composed form in lower case only.
+    Words that may hold a special token have to keep their case, too.
+    """
+    if b"<|" in word or not word.isascii():
         return (word,)
     word = word.lower()
     stem = word.rstrip(b".,")
