@@ -60,15 +60,15 @@ def feature_column(text: str) -> Column:
     return all_features(encoded(text))
 
 
-def fit_on(labelled: DataFrame, text: str, label: str, fit_rows: int = FIT_ROWS) -> Model:
-    """Fit on at most about ``fit_rows`` labelled texts, chosen by a hash of the text.
+def fit_on(labelled: DataFrame, text: str, label: str, fit_rows: int = FIT_ROWS, id_column: str = "doc_id") -> Model:
+    """Fit on at most about ``fit_rows`` labelled texts, chosen by a hash of the row's id.
 
     ``label`` is 0 or 1; rows with a null label are left out.  Without any labelled row, or
     with one label only, the model gives every text the same score.
     """
     known = labelled.where(F.col(label).isNotNull())
     part = min(1.0, fit_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < part * (1 << 20)) if part < 1 else known
+    chosen = known.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 20)) < part * (1 << 20)) if part < 1 else known
     rows = chosen.select(feature_column(text), F.col(label).cast("double")).collect()
     order = sorted((tuple(values), target) for values, target in rows)  # the fit must not depend on row order
     width = len(features(b""))

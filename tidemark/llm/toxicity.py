@@ -67,22 +67,24 @@ def known_words(texts: list[np.ndarray], words: np.ndarray) -> Texts:
     return Texts(len(texts), owner[known], place[known])
 
 
-def fit_chain(labelled: DataFrame, categories: list[str], text: str = "text", fit_rows: int = FIT_ROWS) -> Chain:
+def fit_chain(labelled: DataFrame, categories: list[str], text: str = "text", fit_rows: int = FIT_ROWS, id_column: str = "doc_id") -> Chain:
     """One model per category, in order, from a 0/1 column for each.
 
-    At most about ``fit_rows`` texts are used, chosen by a hash of the text; rows without all
-    labels are left out.  Without any such row every probability is one half.
+    At most about ``fit_rows`` texts are used, chosen by a hash of the row's id, so that a text
+    with many copies counts by its share; copies fall into one fold.  Rows without all labels
+    are left out.  Without any such row every probability is one half.
     """
-    known = labelled.select(F.col(text).alias("text"), *categories).na.drop(subset=categories)
+    known = labelled.na.drop(subset=categories)
     part = min(1.0, fit_rows / max(1, known.count()))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    chosen = known.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 20)) < part * (1 << 20)) if part < 1 else known
+    fold = F.pmod(F.xxhash64(text), F.lit(1 << 20)) % FOLDS
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
         return pa.array([distinct_words(body).tobytes() for body in texts.to_pylist()], pa.binary())
 
-    chosen = known.where(draw < part * (1 << 20)).select(packed(encoded("text")), draw % FOLDS, *(F.col(c).cast("double") for c in categories))
-    rows = sorted(tuple(row) for row in chosen.collect())  # the fit must not depend on row order
+    found = chosen.select(packed(encoded(text)), fold, *(F.col(c).cast("double") for c in categories))
+    rows = sorted(tuple(row) for row in found.collect())  # the fit must not depend on row order
     labels = np.array([row[2:] for row in rows], float).reshape(len(rows), len(categories))
     return fit([np.frombuffer(row[0], np.uint32) for row in rows], np.array([row[1] for row in rows], int), labels)
 
