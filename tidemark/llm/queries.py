@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.window import Window
 
-from tidemark.llm import chat, decontamination, licenses, mixing, quality_model, quality_rules, simhash, token_files, toxicity, url_rules
+from tidemark.llm import chat, decontamination, licenses, mixing, packing, quality_model, quality_rules, simhash, token_files, toxicity, url_rules
 from tidemark.sources.store import new_run_folder
 
 
@@ -152,3 +152,18 @@ def toxicity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = docs.select("doc_id", toxicity.category_probabilities(chain).alias("chances"))
     poor, toxic = F.col("chances")[0], F.col("chances")[1]
     return scored.select("doc_id", toxic.alias("score"), (toxic >= 0.5).alias("toxic"), poor.alias("poor_score"))
+
+
+def packing_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every piece of every document, where it lies in its sequence, and a checksum of its ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.packed(_table(spark, source_dir, "documents"), tokenizer, end_id=1)
+    return pieces.select(
+        F.col("id").alias("doc_id"),
+        "start",
+        (F.octet_length("ids") / 4).cast("bigint").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        F.col("document_tokens").alias("doc_tokens"),
+        F.col("sequence").alias("sequence_id"),
+        "offset",
+    )

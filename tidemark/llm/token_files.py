@@ -20,14 +20,10 @@ that is lost or repeated leaves nothing wrong behind.
 
 from __future__ import annotations
 
-import os
 import struct
-import sys
-import types
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +33,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemark.llm.text import encoded, plain_words
+from tidemark.llm.encoding import encoded_texts
 
 MAGIC = b"TKBITS01"
 TAIL = "<QQQI"
 BLOCK_IDS = 1 << 16
-#: Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -59,69 +53,6 @@ def unpack(data: bytes, n_ids: int, bits: int) -> np.ndarray:
     return np.packbits(filled, axis=1, bitorder="little").view("<u4").ravel()
 
 
-class Encoder:
-    """Encodes texts with a tokenizer that lower-cases and never joins across white space or from letters to stops.
-
-    A text's ids are then those of its words in a row, so each distinct word is encoded once
-    and remembered, as little-endian bytes that join quickly.
-    """
-
-    def __init__(self, tokenizer_file: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: list[bytes], end_id: int) -> Iterator[np.ndarray]:
-        end = end_id.to_bytes(4, "little")
-        for text in texts:
-            words = plain_words(text)
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            self._learn([word for word in set(words) if word not in self.known])
-            yield np.frombuffer(b"".join([*map(self.known.__getitem__, words), end]), "<u4")
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Remember new words; those that differ from another in case or final stops take its ids."""
-        parts = [_parts(word) for word in words]
-        self._encode([part for part in set(chain.from_iterable(parts)) if part not in self.known])
-        self.known.update((word, b"".join(map(self.known.__getitem__, own))) for word, own in zip(words, parts, strict=True))
-
-    def _encode(self, words: list[bytes]) -> None:
-        """Encode the words as one text, which is faster than one by one, and part the ids again."""
-        if not words:
-            return
-        texts = [word.decode() for word in words]
-        coded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ids = np.array(coded.ids, "<u4").tobytes()
-        starts = [start for start, _ in coded.offsets]
-        ends = (4 * np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts]))).tolist()
-        self.known.update((word, ids[a:b]) for word, a, b in zip(words, [0, *ends], ends, strict=False))
-
-
-def _parts(word: bytes) -> tuple[bytes, ...]:
-    """The lower-cased word, with commas and full stops after its last letter apart.
-
-    Other than plain ASCII words stay as they are: the tokenizer composes characters before it
-    lower-cases, and some capitals with a combining mark have a composed form in lower case only.
-    Words that may hold a special token have to keep their case, too.
-    """
-    if b"<|" in word or not word.isascii():
-        return (word,)
-    word = word.lower()
-    stem = word.rstrip(b".,")
-    return (stem, word[len(stem) :]) if len(stem) < len(word) and stem[-1:].isalpha() else (word,)
-
-
-def _encoder(tokenizer_file: str) -> Encoder:
-    """This worker's encoder: workers run many tasks, and functions arrive anew with each."""
-    kept = vars(sys.modules.setdefault("_token_encoders", types.ModuleType("_token_encoders")))
-    if tokenizer_file not in kept:
-        kept[tokenizer_file] = Encoder(tokenizer_file)
-    return kept[tokenizer_file]
-
-
 class TokenFileWriter:
     """Writes one token file; ids are packed as soon as a block is full."""
 
@@ -209,7 +140,6 @@ def write_token_files(
     manifest = "part bigint, path string, n_documents bigint, n_ids bigint"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_file)
         part = TaskContext.get().partitionId()
         name = f"ids/{part:06d}-{uuid.uuid4().hex[:8]}.tokens"
         documents = []
@@ -217,7 +147,7 @@ def write_token_files(
             writer = TokenFileWriter(sink, bits)
             for batch in batches:
                 sizes = []
-                for ids in encode([body or b"" for body in batch.column(1).to_pylist()], end_id):
+                for ids in encoded_texts(tokenizer_file, batch.column(1), end_id):
                     writer.add(ids)
                     sizes.append(ids.size)
                 documents.append(pa.table({"id": batch.column(0), "n_tokens": pa.array(sizes, pa.int64())}))
@@ -227,7 +157,7 @@ def write_token_files(
             found = {"part": part, "path": f"{folder}/{name}", "n_documents": sum(map(len, documents)), "n_ids": writer.n_ids}
             yield pa.RecordBatch.from_pylist([found])
 
-    laid_out = docs.select(F.col(id_column).alias("id"), encoded(text).alias("text"), *(F.col(c).alias(f"order{i}") for i, c in enumerate(order)))
+    laid_out = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), *(F.col(c).alias(f"order{i}") for i, c in enumerate(order)))
     keys = [f"order{i}" for i in range(len(order))]
     laid_out = laid_out.repartitionByRange(*keys).sortWithinPartitions(*keys).select("id", "text")
     laid_out.mapInArrow(write, manifest).write.parquet(f"{folder}/files")
