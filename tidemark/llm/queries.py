@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.window import Window
 
-from tidemark.llm import chat, decontamination, licenses, mixing, packing, quality_model, quality_rules, simhash, token_files, toxicity, url_rules
+from tidemark.llm import chat, conversation_repair, decontamination, licenses, mixing, packing, quality_model, quality_rules, simhash, token_files, toxicity, url_rules
 from tidemark.sources.store import new_run_folder
 
 
@@ -167,3 +167,15 @@ def packing_report(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("sequence").alias("sequence_id"),
         "offset",
     )
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each of ``conversations``, also of those without rows in ``turns``."""
+    edits = conversation_repair.repaired(turns)
+    found = edits.mapInArrow(conversation_repair.summaries, conversation_repair.summary_schema(edits))
+    every = conversations.select("conv_id").distinct()
+    counts = [F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    audit, digest = F.coalesce("audit", F.lit("")), F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256))
+    return every.join(found, F.col("conv_id").eqNullSafe(F.col("conversation")), "left").select(
+        "conv_id", *counts, audit.alias("audit"), digest.alias("repaired_sha256")
+    )
