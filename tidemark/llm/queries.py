@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.window import Window
 
-from tidemark.llm import chat, conversation_repair, decontamination, licenses, mixing, packing, quality_model, quality_rules, simhash, token_files, toxicity, url_rules
+from tidemark.llm import chat, conversation_repair, decontamination, licenses, mixing, packing, quality_model, quality_rules, ranking, simhash, token_files, toxicity, url_rules
 from tidemark.sources.store import new_run_folder
 
 
@@ -179,3 +179,9 @@ def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     return every.join(found, F.col("conv_id").eqNullSafe(F.col("conversation")), "left").select(
         "conv_id", *counts, audit.alias("audit"), digest.alias("repaired_sha256")
     )
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each test item best."""
+    found = ranking.ranked(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")

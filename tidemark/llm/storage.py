@@ -6,6 +6,11 @@ running, and a result that several steps read is computed once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import parquet
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame
 
 from tidemark.sources.store import new_run_folder
@@ -17,3 +22,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_batches(folder: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """For tasks: read a stored table directly, a bounded number of rows at a time."""
+    files, path = FileSystem.from_uri(folder)
+    for file in files.get_file_info(FileSelector(path)):
+        if file.base_name.endswith(".parquet"):
+            with files.open_input_file(file.path) as source:
+                yield from parquet.ParquetFile(source).iter_batches(rows)
