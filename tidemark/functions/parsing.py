@@ -80,6 +80,11 @@ def timestamp_parser(layout: str = TIMESTAMP_FORMAT) -> Parser:
 parse_timestamp = timestamp_parser()
 
 
+def first_parsed(*parsers: Parser) -> Parser:
+    """A parser that takes the value of the first of ``parsers`` that accepts the text."""
+    return lambda text: F.coalesce(*(parse(text) for parse in parsers))
+
+
 def parse_boolean(text: Column) -> Column:
     """Boolean from yes/no text such as ``' Yes '``, ``'T'`` or ``'0'``; null for anything else."""
     word = F.lower(F.trim(text))

@@ -8,10 +8,12 @@ store tables (see :mod:`tidemark.plans.pipeline`) and return them read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import parse_int_truncating
+from tidemark.functions.parsing import first_parsed, parse_int_truncating, timestamp_parser
 from tidemark.operators.dedup import latest_per_key as keep_latest
 from tidemark.operators.quality import (
     apply_rules,
@@ -25,7 +27,7 @@ from tidemark.operators.quality import (
     spec_parsers,
     with_missing_delivery_flag,
 )
-from tidemark.plans import integrity, marts, reports
+from tidemark.plans import baskets, history, integrity, late_risk, marts, places, reports, reviews
 from tidemark.plans.incremental import DAILY_SALES_TABLES, apply_batch, merge_into_snapshot, read_snapshot
 from tidemark.plans import star as star_tables
 from tidemark.plans.pipeline import (
@@ -42,6 +44,7 @@ from tidemark.plans.pipeline import (
     stored_table_counts,
     table_counts,
 )
+from tidemark.plans.replay import replay_quarantine
 from tidemark.plans.star import STAR_KEYS, STAR_LOAD_ORDER
 from tidemark.plans.warehouse import MART_KEYS, MART_NAMES, Warehouse
 from tidemark.sources.history import read_history
@@ -473,3 +476,55 @@ def buyer_seller_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = _warehouse(spark, source_dir)
     people_and_places = (warehouse.silver(name) for name in ("orders", "customers", "sellers", "geolocation"))
     return reports.buyer_seller_distance(warehouse.star.fact_order_items, *people_and_places)
+
+
+def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every order, with the time span in which it was current."""
+    return history.order_history(read_history(spark, source_dir, ORDERS))
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, and how much more often than chance."""
+    return baskets.bought_together(stored_fact_items(spark, source_dir))
+
+
+def stored_fact_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The item fact, stored first because several steps read it."""
+    return _stored_star_table(spark, source_dir, "fact_order_items")
+
+
+def canonical_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every city spelling of buyers and sellers with the place's most used one."""
+    warehouse = _warehouse(spark, source_dir)
+    return places.canonical_places(warehouse.silver("customers"), warehouse.silver("sellers"))
+
+
+def review_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every word of the reviews, in how many of them it stands, and their mean score."""
+    return reviews.review_words(_warehouse(spark, source_dir).silver("reviews"))
+
+
+#: Orders placed from here on are scored; earlier ones are learned from.
+RISK_SINCE = dt.datetime(2018, 7, 1)
+
+
+def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each order since July 2018 is to arrive late, learned from all earlier ones."""
+    warehouse = _warehouse(spark, source_dir)
+    star = warehouse.star
+    orders = star_tables.orders_enriched(warehouse.silver("orders"), warehouse.silver("customers"))
+    features = late_risk.purchase_features(orders, star.fact_order_items, warehouse.silver("sellers"))
+    path = f"{new_run_folder(spark, 'late-risk')}/features"
+    features.write.parquet(path)
+    return late_risk.late_delivery_risk(read_table(spark, path), star.dim_delivery, RISK_SINCE)
+
+
+#: Layouts of order times that later exports are known to use, besides the standard one.
+KNOWN_LAYOUTS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-ddTHH:mm:ss", "dd/MM/yyyy HH:mm")
+
+
+def quarantine_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver orders after their quarantine was replayed with all known time layouts."""
+    store = WarehouseStore(new_run_folder(spark, "replay"))
+    store_silver_table(_warehouse(spark, source_dir).cleaned(ORDERS), store)
+    return replay_quarantine(spark, store, ORDERS, dict.fromkeys(ORDERS.typed, first_parsed(*map(timestamp_parser, KNOWN_LAYOUTS))))

@@ -12,6 +12,8 @@ Money and coordinates are summed as DOUBLE, so totals agree up to rounding.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 # ---------------------------------------------------------------- parse grammars
 
 
@@ -74,14 +76,19 @@ PRODUCT_MEASURES = (
     "product_width_cm",
 )
 
-TYPED_ORDERS = f"""
+
+def _typed_orders(time: Callable[[str], str]) -> str:
+    return f"""
 SELECT order_id, customer_id, order_status,
-       {", ".join(f"{_ts(c)} AS {c}" for c in ORDER_TIMES)},
+       {", ".join(f"{time(c)} AS {c}" for c in ORDER_TIMES)},
        {LINEAGE},
-       ({" OR ".join(_bad(c, _ts(c)) for c in ORDER_TIMES)}) AS corrupt
+       ({" OR ".join(_bad(c, time(c)) for c in ORDER_TIMES)}) AS corrupt
 FROM raw_orders
 """
 
+
+TYPED_ORDERS = _typed_orders(_ts)
+
 TYPED_ITEMS = f"""
 SELECT order_id, {_int("order_item_id")} AS order_item_id, product_id, seller_id,
        {_ts("shipping_limit_date")} AS shipping_limit_date,
@@ -159,13 +166,18 @@ def _asc(*columns: str) -> str:
 
 # ---------------------------------------------------------------- silver
 
-SILVER_ORDERS_SQL = _latest(
-    f"""SELECT *, (order_status = 'delivered') AND order_delivered_customer_date IS NULL AS is_delivery_date_missing
-        FROM ({TYPED_ORDERS}) WHERE NOT corrupt AND {ORDERS_VALID}""",
-    "order_id",
-    _asc("customer_id", "order_status", *ORDER_TIMES, "is_delivery_date_missing", "ingestion_timestamp"),
-    f"order_id, customer_id, order_status, {', '.join(ORDER_TIMES)}, is_delivery_date_missing, ingestion_timestamp",
-)
+
+def _silver_orders(typed: str) -> str:
+    return _latest(
+        f"""SELECT *, (order_status = 'delivered') AND order_delivered_customer_date IS NULL AS is_delivery_date_missing
+        FROM ({typed}) WHERE NOT corrupt AND {ORDERS_VALID}""",
+        "order_id",
+        _asc("customer_id", "order_status", *ORDER_TIMES, "is_delivery_date_missing", "ingestion_timestamp"),
+        f"order_id, customer_id, order_status, {', '.join(ORDER_TIMES)}, is_delivery_date_missing, ingestion_timestamp",
+    )
+
+
+SILVER_ORDERS_SQL = _silver_orders(TYPED_ORDERS)
 
 SILVER_CUSTOMERS_SQL = _latest(
     """SELECT customer_id, customer_unique_id, customer_zip_code_prefix, lower(customer_city) AS customer_city,
@@ -824,6 +836,77 @@ FROM item
 """
 )
 
+_STATES = _latest(
+    f"""SELECT *, (order_status = 'delivered') AND order_delivered_customer_date IS NULL AS is_delivery_date_missing
+        FROM ({TYPED_ORDERS}) WHERE NOT corrupt AND {ORDERS_VALID}""",
+    "order_id, batch_id",
+    _asc("customer_id", "order_status", *ORDER_TIMES, "is_delivery_date_missing", "ingestion_timestamp"),
+    f"order_id, customer_id, order_status, {', '.join(ORDER_TIMES)}, is_delivery_date_missing, ingestion_timestamp, batch_id",
+)
+_STATE = f"ROW(customer_id, order_status, {', '.join(ORDER_TIMES)}, is_delivery_date_missing)"
+
+ORDER_HISTORY_SQL = f"""
+WITH states AS ({_STATES}),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR lag({_STATE}) OVER w IS DISTINCT FROM {_STATE} AS starts
+  FROM states WINDOW w AS (PARTITION BY order_id ORDER BY batch_id)
+)
+SELECT order_id, customer_id, order_status, {", ".join(ORDER_TIMES)}, is_delivery_date_missing,
+       ingestion_timestamp AS valid_from, lead(ingestion_timestamp) OVER w AS valid_to,
+       lead(batch_id) OVER w IS NULL AS is_current
+FROM marked WHERE starts WINDOW w AS (PARTITION BY order_id ORDER BY batch_id)
+"""
+
+BOUGHT_TOGETHER_SQL = _from_star(
+    """, basket AS (SELECT DISTINCT order_id, product_id FROM fact_order_items),
+product AS (SELECT product_id, COUNT(*) AS n FROM basket GROUP BY 1),
+pair AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together
+  FROM basket a JOIN basket b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2
+)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       orders_together * (SELECT COUNT(DISTINCT order_id) FROM basket)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
+FROM pair JOIN product a ON a.product_id = product_a JOIN product b ON b.product_id = product_b
+"""
+)
+
+REVIEW_WORDS_SQL = f"""
+WITH review AS (
+  SELECT row_number() OVER () AS id, review_score,
+         lower(concat_ws(' ', review_comment_title, review_comment_message)) AS text FROM ({SILVER_REVIEWS_SQL})
+),
+spoken AS (SELECT DISTINCT id, review_score, unnest(regexp_extract_all(text, '[\\p{{L}}\\p{{M}}]+')) AS word FROM review)
+SELECT word, COUNT(*) AS reviews, AVG(review_score) AS avg_score FROM spoken GROUP BY word
+"""
+
+CANONICAL_PLACES_SQL = f"""WITH {SILVER_CTES},
+place AS (
+  SELECT customer_city AS city, customer_state AS state FROM silver_customers
+  UNION ALL SELECT seller_city, seller_state FROM silver_sellers
+),
+used AS (
+  SELECT city, state, COUNT(*) AS uses, regexp_replace(trim(strip_accents(city)), '\\s+', ' ', 'g') AS plain
+  FROM place GROUP BY city, state
+)
+SELECT city, state, first_value(city) OVER (PARTITION BY state, plain ORDER BY uses DESC, city) AS canonical_city, uses
+FROM used
+"""
+
+
+def _ts_of_any_layout(c: str) -> str:
+    iso = f"replace({c}, 'T', ' ')"
+    day_first = (
+        f"(CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} ([01][0-9]|2[0-3]):[0-5][0-9]') "
+        f"THEN CAST(try_strptime({c}, '%d/%m/%Y %H:%M') AS TIMESTAMP) END)"
+    )
+    return f"coalesce({_ts(iso)}, {day_first})"
+
+
+QUARANTINE_REPLAY_SQL = f"""
+WITH replayed AS ({_silver_orders(_typed_orders(_ts_of_any_layout))}), before AS ({SILVER_ORDERS_SQL})
+SELECT *, NOT EXISTS (SELECT 1 FROM before WHERE before IS NOT DISTINCT FROM replayed) AS recovered FROM replayed
+"""
+
 # Every job with reference SQL, by job name.
 REFERENCE_SQL: dict[str, str] = {
     "cast_standard": CAST_STANDARD_SQL,
@@ -883,4 +966,9 @@ REFERENCE_SQL: dict[str, str] = {
     "seller_late_delivery": SELLER_LATE_DELIVERY_SQL,
     "payment_type_mix": PAYMENT_TYPE_MIX_SQL,
     "buyer_seller_distance": BUYER_SELLER_DISTANCE_SQL,
+    "order_history": ORDER_HISTORY_SQL,
+    "quarantine_replay": QUARANTINE_REPLAY_SQL,
+    "bought_together": BOUGHT_TOGETHER_SQL,
+    "review_words": REVIEW_WORDS_SQL,
+    "canonical_places": CANONICAL_PLACES_SQL,
 }
