@@ -5,27 +5,32 @@ searched in an index of each shard of training text.  Only words of the test set
 of a match, so a shard's index holds just the passages made of such words; all words of all
 texts are looked at to find them.  Overlapping matches merge into spans.
 
-Test items reach the tasks in blocks of bounded size, each a broadcast of its own, so a test
-set of any size can be searched.
+Test items are stored in files of bounded size in the shared folder.  A task holds the windows of
+one file at a time, so a test set of any size can be searched.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import parquet
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.fm_index import PhraseIndex
+from tidemark.llm.storage import stored_files
 from tidemark.llm.text import FOLD_TO_ALPHANUMERIC, encoded, folded_words
+from tidemark.sources.store import new_run_folder
 
 WINDOW_WORDS = 10
-#: Characters of test items in one broadcast block.
-BLOCK_CHARACTERS = 20_000_000
+#: Characters of test items in one file.
+FILE_CHARACTERS = 20_000_000
 #: Words of training text in one index.
 SHARD_WORDS = 1_000_000
 MATCHES = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>"
@@ -71,61 +76,70 @@ def find_windows(words: np.ndarray, windows: list[tuple], n_words: int) -> Itera
         yield phrases.shape[1], number, places[position], owners
 
 
-def phrase_blocks(benchmark: DataFrame, item: str = "item_id", text: str = "text", window_words: int = WINDOW_WORDS) -> list:
-    """Broadcasts of the test items' windows, each made from a bounded amount of text.
+def store_items(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> str:
+    """Store the test items in files of bounded size, and return their folder.
 
     An item without text has no windows; items with the same id count as one; a null id
     counts as an empty one.
     """
     total = benchmark.agg(F.sum(F.length(text))).first()[0] or 0
-    n_blocks = total // BLOCK_CHARACTERS + 1
-    items = benchmark.where(F.col(text).isNotNull()).select(F.coalesce(F.col(item).cast("string"), F.lit("")), encoded(text))
-    context = benchmark.sparkSession.sparkContext
-    blocks = []
-    for number in range(n_blocks):
-        rows = items.where(F.pmod(F.xxhash64(items[1]), F.lit(n_blocks)) == number).collect()
-        blocks.append(context.broadcast(windows_of([(name, bytes(body)) for name, body in rows], window_words)))
-    return blocks
+    items = benchmark.where(F.col(text).isNotNull()).select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"), encoded(text).alias("text"))
+    folder = new_run_folder(benchmark.sparkSession, "test-items")
+    items.repartition(total // FILE_CHARACTERS + 1).write.parquet(folder)
+    return folder
 
 
-def matches(blocks: list, text: str = "text") -> Column:
+@lru_cache(maxsize=1)
+def stored_windows(folder: str, file: str, window_words: int) -> tuple[dict[bytes, int], list[str], list[tuple]]:
+    """The windows of one file; a worker keeps those it used last."""
+    with FileSystem.from_uri(folder)[0].open_input_file(file) as source:
+        items = parquet.read_table(source)
+    return windows_of(list(zip(items["item"].to_pylist(), items["text"].to_pylist(), strict=True)), window_words)
+
+
+def matches(folder: str, text: str = "text") -> Column:
     """A struct column: the text's word count, merged spans of matched words, and matched item ids.
 
-    A span runs from its first word up to, not including, its end word; ids are sorted.  Null
-    and empty texts have no words and no matches.
+    ``folder`` holds the stored test items.  A span runs from its first word up to, not
+    including, its end word; ids are sorted.  Null and empty texts have no words and no matches.
     """
 
     @F.arrow_udf(MATCHES)
     def find(texts: pa.Array) -> pa.Array:
-        rows: list[dict] = []
-        shard: list[list[bytes]] = []
-        n_words = 0
-        for body in texts.to_pylist():
-            shard.append(folded_words(body or b""))
-            n_words += len(shard[-1])
-            if n_words >= SHARD_WORDS:
-                rows += match_shard(shard, blocks)
-                shard, n_words = [], 0
-        return pa.array(rows + match_shard(shard, blocks), _MATCH_TYPE)
+        return pa.array(search(texts, folder), _MATCH_TYPE)
 
     return find(encoded(text))
 
 
+def search(texts: pa.Array, folder: str, window_words: int = WINDOW_WORDS) -> list[dict]:
+    """The matches of each text, searched shard by shard."""
+    files = stored_files(folder)
+    rows: list[dict] = []
+    shard: list[list[bytes]] = []
+    n_words = 0
+    for body in texts:
+        shard.append(folded_words(body.as_py() or b""))
+        n_words += len(shard[-1])
+        if n_words >= SHARD_WORDS:
+            rows += match_shard(shard, (stored_windows(folder, file, window_words) for file in files))
+            shard, n_words = [], 0
+    return rows + match_shard(shard, (stored_windows(folder, file, window_words) for file in files))
+
+
 _MATCH_TYPE = pa.struct(
     [("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("items", pa.list_(pa.string()))]
 )
 
 
-def match_shard(shard: list[list[bytes]], blocks: list) -> list[dict]:
-    """Search all blocks of phrases in one shard, given as the words of each text."""
+def match_shard(shard: list[list[bytes]], blocks: Iterable[tuple]) -> list[dict]:
+    """Search all blocks of windows in one shard, given as the words of each text."""
     if not shard:
         return []
     sizes = np.array([len(words) for words in shard])
     firsts = np.concatenate([[0], np.cumsum(sizes + 1)])  # a 0 ends every text
     covered = np.zeros(firsts[-1] + 1, dtype=np.int64)
     items: list[set[str]] = [set() for _ in shard]
-    for block in blocks:
-        vocabulary, names, windows = block.value
+    for vocabulary, names, windows in blocks:
         numbers = np.zeros(firsts[-1], dtype=np.int64)
         for first, words in zip(firsts, shard, strict=False):
             numbers[first : first + len(words)] = np.fromiter(map(vocabulary.get, words, repeat(0)), np.int64, len(words))
@@ -159,15 +173,16 @@ def cut_test_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     dropped.  ``size``, if the documents have such a column, is set to the new length of
     texts that were cut.
     """
-    blocks = phrase_blocks(benchmark)
+    folder = store_items(benchmark)
 
     @F.arrow_udf("string")
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), found.field("spans").to_pylist(), strict=True)
-        return pa.array([None if not spans else without_spans(body, spans).decode(errors="replace") for body, spans in pairs], pa.string())
+    def cut(texts: pa.Array) -> pa.Array:
+        pairs = zip(texts, search(texts, folder), strict=True)
+        return pa.array([without_spans(body.as_py(), found["spans"]).decode(errors="replace") if found["spans"] else None for body, found in pairs], pa.string())
 
+    cut = cut.asNondeterministic()  # or Spark would search every text once more for the filter below
     whole = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc")
-    cut_docs = docs.select(whole, cut(encoded(text), matches(blocks, text)).alias("rest"))
+    cut_docs = docs.select(whole, cut(encoded(text)).alias("rest"))
     old, rest = {name: F.col("doc").getField(name) for name in docs.columns}, F.col("rest")
     new = old | {text: F.coalesce(rest, old[text])}
     if size in old:

@@ -40,8 +40,8 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def test_passage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the number of its words inside passages of the test set, and whose passages."""
-    blocks = decontamination.phrase_blocks(_table(spark, source_dir, "benchmark"))
-    docs = _table(spark, source_dir, "documents").select("doc_id", decontamination.matches(blocks).alias("found"))
+    items = decontamination.store_items(_table(spark, source_dir, "benchmark"))
+    docs = _table(spark, source_dir, "documents").select("doc_id", decontamination.matches(items).alias("found"))
     n_hit = F.aggregate("found.spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
     return docs.select(
         "doc_id",

@@ -24,10 +24,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_files(folder: str) -> list[str]:
+    """The Parquet files of a stored table, by name, to be read directly in tasks."""
+    files, path = FileSystem.from_uri(folder)
+    return sorted(file.path for file in files.get_file_info(FileSelector(path)) if file.base_name.endswith(".parquet"))
+
+
 def stored_batches(folder: str, rows: int) -> Iterator[pa.RecordBatch]:
     """For tasks: read a stored table directly, a bounded number of rows at a time."""
-    files, path = FileSystem.from_uri(folder)
-    for file in files.get_file_info(FileSelector(path)):
-        if file.base_name.endswith(".parquet"):
-            with files.open_input_file(file.path) as source:
-                yield from parquet.ParquetFile(source).iter_batches(rows)
+    for file in stored_files(folder):
+        with FileSystem.from_uri(folder)[0].open_input_file(file) as source:
+            yield from parquet.ParquetFile(source).iter_batches(rows)
