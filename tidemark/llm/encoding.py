@@ -30,7 +30,7 @@ WORD_RULE = CONTRACTIONS + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 PLAIN_END = 0x250
 SPACES = r"\t-\r \x85\xa0"
 #: Chunks and pieces that a worker remembers before it starts afresh, and their longest length.
-REMEMBERED_CHUNKS, REMEMBERED_PIECES, REMEMBERED_LENGTH = 300_000, 500_000, 60
+REMEMBERED_CHUNKS, REMEMBERED_PIECES, REMEMBERED_LENGTH = 400_000, 800_000, 60
 
 
 def plain_splitter(rule: str) -> Callable[[str], list[str]]:
@@ -69,7 +69,7 @@ class Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.written))
-        ids = np.array([token.id for token in tokens], "<u4").tobytes()
+        ids = b"".join([token.id.to_bytes(4, "little") for token in tokens])
         if len(piece) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_PIECES:
                 self.clear()
@@ -77,6 +77,9 @@ class Pieces(dict):
         return ids
 
 
+_NOT_PLAIN = re.compile(f"[{chr(PLAIN_END)}-{chr(sys.maxunicode)}]")
+
+
 class WideSpace(Exception):
     """More than one character of white space in a row: the text can't be cut there."""
 
@@ -110,7 +113,7 @@ class Encoder(dict):
         return ids
 
     def _by_pieces(self, text: str) -> bytes:
-        if not text.isascii() and ord(max(text)) >= PLAIN_END:
+        if not text.isascii() and _NOT_PLAIN.search(text):
             return self._whole(text)
         return b"".join(map(self.pieces.__getitem__, self.split(text.lower() if self.lowers else text)))
 
