@@ -15,17 +15,18 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import encoded, folded_words, plain_words
 
-#: The most common words of each reference language.
+#: The most common words of some languages; those of any other are learned from its documents.
 COMMON_WORDS = {
     "en": "the of and to in a is that for it as was with be by on not he this are or his from at which",
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus",
@@ -33,7 +34,8 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se ce il",
 }
 SYMBOLS = b"#*$%&|<>"
-#: Every language's common words, in one order for all texts.
+LEARNED_WORDS = 30
+#: The common words of all these languages, in one order for all texts.
 WORDS = sorted({word.encode() for words in COMMON_WORDS.values() for word in words.split()})
 #: Classes of bytes: white space, lower-case vowels, other lower-case letters, capitals, digits,
 #: sentence marks, column separators and other ASCII.  Bytes of non-ASCII characters fall in none.
@@ -108,11 +110,11 @@ def _repeated_words(words: list[bytes], size: int) -> int:
     return total
 
 
-def _histograms(text: bytes) -> list[int]:
+def _histograms(text: bytes, vocabulary: list[bytes]) -> list[int]:
     """Bytes by character class, then the counts of all common words and of other words."""
     classes = [len(text) - len(text.translate(None, members)) for members in CHARACTER_CLASSES]
     words = Counter(folded_words(text))
-    common = [words[word] for word in WORDS]
+    common = [words[word] for word in vocabulary]
     return [*classes, len(text) - sum(classes), *common, words.total() - sum(common)]
 
 
@@ -129,9 +131,10 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 class References(NamedTuple):
-    """For each language, its two histograms alone and mixed with others, as rows of shares,
-    and the largest distance by length class, shortest first."""
+    """For each language, its common words, its two histograms alone and mixed with others, as
+    rows of shares, and the largest distance by length class, shortest first."""
 
+    words: dict[str, list[bytes]]
     shares: dict[str, tuple[np.ndarray, np.ndarray]]
     largest: dict[str, dict[int, float]]
 
@@ -147,38 +150,63 @@ def _length_class(n_words: int) -> int:
     return n_words.bit_length()
 
 
-def _nearest(text: bytes, name: str | None, shares: dict[str, tuple[np.ndarray, np.ndarray]]) -> tuple[str, float, float]:
-    """The language, and both distances, of the reference nearest to a text in language ``name``."""
-    characters, words = _shares(_histograms(text))
-    found = []
-    for language in [name] if name in shares else shares:
-        by_characters, by_words = distance(characters, shares[language][0]), distance(words, shares[language][1])
-        best = int(np.argmin(np.hypot(by_characters, by_words)))
-        found.append((language, float(by_characters[best]), float(by_words[best])))
-    return min(found, key=lambda near: math.hypot(*near[1:]))
+def _nearest(text: bytes, vocabulary: list[bytes], shares: tuple[np.ndarray, np.ndarray]) -> tuple[float, float]:
+    """Both distances of a text from the nearest of its language's references."""
+    characters, words = _shares(_histograms(text, vocabulary))
+    by_characters, by_words = distance(characters, shares[0]), distance(words, shares[1])
+    best = int(np.argmin(np.hypot(by_characters, by_words)))
+    return float(by_characters[best]), float(by_words[best])
+
+
+def _learned_words(known: DataFrame) -> dict[str, list[bytes]]:
+    """The most common words of each language that has no list, over all its documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: Counter = Counter()
+            for name, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                counts.update((name, word) for word in folded_words(body.as_py() or b""))
+            if counts:
+                names, words = zip(*counts, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(words, pa.binary()), pa.array(counts.values())], ["language", "word", "n"])
+
+    counted = known.where(~F.col("language").isin(*COMMON_WORDS)).mapInArrow(count, "language string, word binary, n bigint")
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "word"))
+    common = counted.groupBy("language", "word").agg(F.sum("n").alias("n")).withColumn("rank", rank).where(F.col("rank") <= LEARNED_WORDS)
+    found: dict[str, list[bytes]] = {}
+    for row in common.orderBy("language", "rank").collect():
+        found.setdefault(row["language"], []).append(bytes(row["word"]))
+    return found
 
 
 def fit_references(docs: DataFrame, text: str = "text", language: str = "lang", limits: Limits = LIMITS) -> References:
     """Histograms of each language over all its documents with enough words, and the spread around them.
 
-    Only languages in ``COMMON_WORDS`` have references, so what reaches the driver is a few
-    numbers for each of them.  A language without such documents gets no reference.
+    What reaches the driver is a few numbers and words for each language.  A language without
+    such documents, or without a name, gets no reference.
     """
+    known = docs.where(F.col(language).isNotNull()).select(F.col(language).alias("language"), encoded(text).alias("body"))
+    vocabularies = dict.fromkeys(COMMON_WORDS, WORDS) | _learned_words(known)
 
     @F.arrow_udf("array<bigint>")
-    def counts(texts: pa.Array) -> pa.Array:
-        bodies = (body or b"" for body in texts.to_pylist())
-        return pa.array([_histograms(body) if len(plain_words(body)) >= limits.min_words else None for body in bodies], pa.list_(pa.int64()))
+    def counts(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        bodies = ((body or b"", name) for body, name in zip(texts.to_pylist(), languages.to_pylist(), strict=True))
+        return pa.array([_histograms(body, vocabularies.get(name, [])) if len(plain_words(body)) >= limits.min_words else None for body, name in bodies], pa.list_(pa.int64()))
 
-    known = docs.where(F.col(language).isin(*COMMON_WORDS)).select(F.col(language).alias("language"), encoded(text).alias("body"))
     sums: dict[str, dict[int, int]] = {}
-    for row in known.select("language", F.posexplode(counts("body"))).groupBy("language", "pos").agg(F.sum("col").alias("n")).collect():
+    for row in known.select("language", F.posexplode(counts("body", "language"))).groupBy("language", "pos").agg(F.sum("col").alias("n")).collect():
         sums.setdefault(row["language"], {})[row["pos"]] = row["n"]
-    shares = _mixtures({name: np.array([by_place[i] for i in range(len(by_place))], float) for name, by_place in sorted(sums.items())})
-    return References(shares, _largest_distances(known, shares, limits) if shares else {})
+    measured = {name: np.array([by_place[i] for i in range(len(by_place))], float) for name, by_place in sorted(sums.items())}
+    # Only languages whose lists are compared word by word can be mixed.
+    shares = _mixtures({name: values for name, values in measured.items() if name in COMMON_WORDS})
+    for name in measured.keys() - shares.keys():
+        shares |= _mixtures({name: measured[name]})
+    return References(vocabularies, shares, _largest_distances(known, vocabularies, shares, limits) if shares else {})
 
 
-def _largest_distances(known: DataFrame, shares: dict[str, tuple[np.ndarray, np.ndarray]], limits: Limits) -> dict[str, dict[int, float]]:
+def _largest_distances(
+    known: DataFrame, vocabularies: dict[str, list[bytes]], shares: dict[str, tuple[np.ndarray, np.ndarray]], limits: Limits
+) -> dict[str, dict[int, float]]:
     """The upper fence of the distances of each language and length class; copies of a text count once."""
 
     @F.arrow_udf("struct<length:int,distance:double>")
@@ -186,7 +214,8 @@ def _largest_distances(known: DataFrame, shares: dict[str, tuple[np.ndarray, np.
         rows = []
         for body, name in zip(texts.to_pylist(), languages.to_pylist(), strict=True):
             n_words, *_, failed = measure(body or b"", limits)
-            rows.append(None if failed else {"length": _length_class(n_words), "distance": math.hypot(*_nearest(body, name, shares)[1:])})
+            known_text = not failed and name in shares
+            rows.append({"length": _length_class(n_words), "distance": math.hypot(*_nearest(body, vocabularies[name], shares[name]))} if known_text else None)
         return pa.array(rows, pa.struct([("length", pa.int32()), ("distance", pa.float64())]))
 
     each = known.select("language", placed("body", "language").alias("placed")).select("language", "placed.*").distinct()
@@ -203,19 +232,18 @@ def _largest_distances(known: DataFrame, shares: dict[str, tuple[np.ndarray, np.
 def judged(references: References, text: str = "text", language: str = "lang", limits: Limits = LIMITS) -> Column:
     """A struct column with the plain counts, both distances, and whether the text is ``kept``.
 
-    A text in a language without reference is compared with the nearest of all references.
-    The distances are null, and never reject, if there is no reference at all or the text
-    fails the plain rules anyway.  Null counts as an empty text, which does.
+    The distances are null, and never reject, if the text's language has no reference or the
+    text fails the plain rules anyway.  Null counts as an empty text, which does.
     """
-    shares, largest = references
+    vocabularies, shares, largest = references
 
     def judge(body: bytes | None, name: str | None) -> tuple:
         body = body or b""
         base = measure(body, limits)
-        if base[-1] or not shares:
+        if base[-1] or name not in shares:
             return (*base, None, None, not base[-1])
-        nearest, characters, words = _nearest(body, name, shares)
-        known = [most for length, most in largest.get(nearest, {}).items() if length <= _length_class(base[0])]
+        characters, words = _nearest(body, vocabularies[name], shares[name])
+        known = [most for length, most in largest.get(name, {}).items() if length <= _length_class(base[0])]
         near = (
             math.hypot(characters, words) <= (known[-1] if known else math.inf)
             and (characters <= limits.max_character_distance or len(body) < limits.min_characters)
