@@ -31,9 +31,9 @@ from tidemark.sources.store import new_run_folder
 #: Percentage of the normaliser that follows document length.
 LENGTH_SHARE = 75
 #: Terms in one part of a stratum, and in the parts that a task indexes at once.
-PART_TERMS, INDEX_TERMS = 1 << 17, 1 << 22
+PART_TERMS, INDEX_TERMS = 1 << 17, 1 << 21
 #: Terms that a task counts before it hands their counts on, and queries that it answers at once.
-COUNTED_TERMS, BLOCK_QUERIES = 500_000, 1_000
+COUNTED_TERMS, BLOCK_QUERIES = 200_000, 1_000
 
 
 def collection_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -173,8 +173,8 @@ def ranked(docs: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "d
     """
     asked = queries.select(F.col(query_id).alias("query"), F.col(query_text).alias("text")).distinct()
     asked = stored(asked.select("query", F.explode(_terms(encoded("text"))).alias("term")).groupBy("query", "term").count(), "query-terms")
-    counts = collection_counts(docs, text)
-    wanted = counts.join(asked.select("term").distinct(), "term", "left_semi").union(counts.where("term IS NULL"))
+    terms = asked.select("term", F.lit(True).alias("asked")).distinct()
+    wanted = collection_counts(docs, text).join(terms, "term", "left").where("asked OR term IS NULL")
     counts = stored(wanted.groupBy("term", "length").agg(F.sum("documents").alias("documents")), "term-counts")
     lengths = counts.where("length > 0")
     n_documents, n_terms = lengths.agg(F.sum("documents"), F.sum(F.col("length") * F.col("documents"))).first()
