@@ -3,8 +3,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark import jobs
+from tidemark.plans.reports import approx_distinct
 from tidemark.plans.warehouse import Warehouse
 
 
@@ -71,3 +73,11 @@ def test_city_metrics_approx(spark, data_dir, star):
             assert _within_rank(values, r.approx_median_delivery_days, 0.5)
         else:
             assert r.approx_median_delivery_days is None
+
+
+def test_distinct_estimates_of_many_large_groups(spark):
+    ids = spark.range(300 * 30_000).select((F.col("id") % 300).alias("city"), F.sha1(F.col("id").cast("string")).alias("buyer"))
+    found = ids.union(ids).groupBy("city").agg(approx_distinct("buyer").alias("n")).collect()
+    assert len(found) == 300 and all(abs(row["n"] - 30_000) <= 600 for row in found)
+    nobody = spark.createDataFrame([(1, None)], "city int, buyer string").groupBy("city").agg(approx_distinct("buyer").alias("n"))
+    assert nobody.first()["n"] == 0

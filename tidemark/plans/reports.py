@@ -2,7 +2,7 @@
 
 Reports are ratios of totals (never means of per-group rates), computed from the
 facts so that no average of averages arises.  The approximate variants keep a
-fixed-size sketch per group (HyperLogLog++ for distinct buyers, a quantile summary
+sketch of bounded size per group (HyperLogLog for distinct buyers, a quantile summary
 for delivery days), so their memory does not grow with the number of orders.
 """
 
@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import month_start, percent
 
-# Relative standard deviation of the distinct-count sketch: a 2% bound is five of them,
-# so it holds on every row of a large report.
-DISTINCT_RSD = 0.004
+# Binary logarithm of the counters in a distinct-count sketch.  Its relative standard deviation is
+# about 0.4%: a 2% bound is five of them, so it holds on every row of a large report.
+SKETCH_SIZE = 16
 # Quantile summary accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 EARTH_RADIUS_KM = 6371.0
 
 
+def approx_distinct(column: str) -> Column:
+    """About how many different values a group has; small groups keep small sketches and are counted exactly."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_SIZE)), F.lit(0))
+
+
 def category_cancellations(fact_items: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Item cancellation rate per product category ('' for products not in the dimension)."""
     per_product = fact_items.groupBy("product_id").agg(
@@ -70,7 +75,7 @@ def city_metrics_approx(fact_orders: DataFrame, delivery_dim: DataFrame) -> Data
         .groupBy(F.col("customer_city").alias("city"), F.col("customer_state").alias("state"))
         .agg(
             F.count(F.lit(1)).alias("total_orders"),
-            F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).alias("approx_customers"),
+            approx_distinct("customer_unique_id").alias("approx_customers"),
             F.percentile_approx("delivery_days", 0.5, QUANTILE_ACCURACY)
             .cast("int")
             .alias("approx_median_delivery_days"),
@@ -82,7 +87,7 @@ def daily_buyers_approx(fact_orders: DataFrame) -> DataFrame:
     """Per purchase day: exact orders and approximate distinct buyers."""
     return fact_orders.groupBy(F.to_date("order_purchase_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).alias("approx_buyers"),
+        approx_distinct("customer_unique_id").alias("approx_buyers"),
     )
 
 
