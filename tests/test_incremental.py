@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tidemark.plans.incremental import DAILY_SALES_TABLES, apply_batch, merge_into_snapshot, read_snapshot
+from tidemark.plans.incremental import DAILY_SALES_TABLES, apply_batch, merge_into_snapshot, read_rejects, read_snapshot
 from tidemark.plans.warehouse import Warehouse, build_mart
 from tidemark.sources.history import read_history
 from tidemark.sources.store import new_run_folder
@@ -45,7 +45,8 @@ def test_merging_a_batch_twice_changes_nothing(spark, data_dir):
     for batch_id in batches[:2]:
         merge_into_snapshot(spark, history.filter(F.col("batch_id") == batch_id), ORDERS, snapshot, quarantine)
     once = _rows(read_snapshot(spark, snapshot, ORDERS))
-    rejects_once = spark.read.parquet(quarantine).count()
+    rejects_once = read_rejects(spark, quarantine, ORDERS).count()
+    assert {row.batch_id for row in read_rejects(spark, quarantine, ORDERS).collect()} <= set(batches[:2])
     merge_into_snapshot(spark, history.filter(F.col("batch_id") == batches[1]), ORDERS, snapshot, quarantine)
     assert _rows(read_snapshot(spark, snapshot, ORDERS)) == once
-    assert spark.read.parquet(quarantine).count() == rejects_once
+    assert read_rejects(spark, quarantine, ORDERS).count() == rejects_once

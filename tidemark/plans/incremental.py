@@ -173,6 +173,13 @@ def write_rejects(rejects: DataFrame, quarantine_path: str, partition: str, valu
     rejects.drop(partition).write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/{partition}={value}")
 
 
+def read_rejects(spark: SparkSession, quarantine_path: str, spec: TableSpec) -> DataFrame:
+    """The quarantine of all batches, with ``batch_id`` as the text it is."""
+    assessment = [T.StructField("stage", T.StringType()), T.StructField("reasons", T.ArrayType(T.StringType()))]
+    schema = T.StructType([*spec.raw_schema.fields, *assessment])
+    return spark.read.schema(schema).parquet(quarantine_path).select(*schema.fieldNames())
+
+
 def merge_into_snapshot(
     spark: SparkSession,
     batch: DataFrame,

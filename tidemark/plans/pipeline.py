@@ -40,7 +40,7 @@ from tidemark.sources.history import read_bronze, read_history
 from tidemark.sources.layout import write_by_month
 from tidemark.sources.quarantine import write_quarantine
 from tidemark.sources.store import read_table, table_exists, write_table
-from tidemark.specs import ALL_TABLES
+from tidemark.specs import ALL_TABLES, raw_table_name
 
 FACTS = ("fact_order_items", "fact_orders")
 
@@ -225,11 +225,26 @@ def _digest(names: Iterable[str]) -> str:
     return hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()[:16]
 
 
+def files_digest(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the names, sizes and times of all files under some paths; no content is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path) for path in paths)
+    listed = reduce(DataFrame.union, (found.select("path", "length", "modificationTime") for found in files))
+    return _digest(f"{row['path']} {row['length']} {row['modificationTime']}" for row in listed.collect())
+
+
 def refresh_layers(
-    spark: SparkSession, store: WarehouseStore, bronze: Sequence[Step], after_step: Callable[[str], None] | None = None
+    spark: SparkSession,
+    store: WarehouseStore,
+    bronze: Sequence[tuple[str, Callable[[], None], str]],
+    after_step: Callable[[str], None] | None = None,
 ) -> None:
-    """Bring bronze up to date, then every layer above it unless it covers the same batches already."""
-    run_steps(spark, store, bronze, after_step)
+    """Bring bronze up to date, then every layer above it unless it covers the same deliveries already.
+
+    Each bronze step comes with a digest of its files, so a corrected delivery of a known batch is
+    ingested again.
+    """
+    for name, action, files in bronze:
+        run_steps(spark, store, [(name, action)], after_step, covering=files)
     ingested = _digest(step for step in finished_steps(spark, store) if step.startswith("bronze:"))
     run_steps(spark, store, layer_steps(spark, store), after_step, covering=ingested)
 
@@ -255,8 +270,12 @@ def refresh_from_deliveries(
     name to CSV path).  Each batch is one bronze step.
     """
     store = WarehouseStore(root)
-    steps: list[Step] = [
-        (f"bronze:{run_time:%Y%m%d%H%M%S}", lambda t=run_time, d=deliveries: ingest_batch(spark, d, t, store.bronze))
+    steps = [
+        (
+            f"bronze:{run_time:%Y%m%d%H%M%S}",
+            lambda t=run_time, d=deliveries: ingest_batch(spark, d, t, store.bronze),
+            files_digest(spark, deliveries.values()),
+        )
         for run_time, deliveries in batches
     ]
     refresh_layers(spark, store, steps, after_step)
@@ -271,11 +290,8 @@ def refresh_from_history(spark: SparkSession, source_dir: str, root: str) -> War
     """
     store = WarehouseStore(root)
     histories = [(spec, read_history(spark, source_dir, spec)) for spec in ALL_TABLES]
-    ids = reduce(DataFrame.union, (history.select("batch_id") for _, history in histories)).distinct()
-    batches = _digest(str(row.batch_id) for row in ids.collect())
-    steps: list[Step] = [
-        (f"bronze:{batches}", lambda: [append_batch(rows, store.bronze, spec) for spec, rows in histories])
-    ]
+    files = files_digest(spark, (f"{source_dir.rstrip('/')}/{raw_table_name(spec)}.parquet" for spec in ALL_TABLES))
+    steps = [("bronze:history", lambda: [append_batch(rows, store.bronze, spec) for spec, rows in histories], files)]
     refresh_layers(spark, store, steps)
     return store
 
