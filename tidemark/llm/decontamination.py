@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.fm_index import PhraseIndex
-from tidemark.llm.storage import stored_files
+from tidemark.llm.storage import stored_files, worker_memory
 from tidemark.llm.text import FOLD_TO_ALPHANUMERIC, encoded, folded_words
 from tidemark.sources.store import new_run_folder
 
@@ -89,12 +88,15 @@ def store_items(benchmark: DataFrame, item: str = "item_id", text: str = "text")
     return folder
 
 
-@lru_cache(maxsize=1)
 def stored_windows(folder: str, file: str, window_words: int) -> tuple[dict[bytes, int], list[str], list[tuple]]:
     """The windows of one file; a worker keeps those it used last."""
-    with FileSystem.from_uri(folder)[0].open_input_file(file) as source:
-        items = parquet.read_table(source)
-    return windows_of(list(zip(items["item"].to_pylist(), items["text"].to_pylist(), strict=True)), window_words)
+    kept, wanted = worker_memory("windows"), (folder, file, window_words)
+    if kept.get("source") != wanted:
+        with FileSystem.from_uri(folder)[0].open_input_file(file) as source:
+            items = parquet.read_table(source)
+        kept["windows"] = windows_of(list(zip(items["item"].to_pylist(), items["text"].to_pylist(), strict=True)), window_words)
+        kept["source"] = wanted
+    return kept["windows"]
 
 
 def matches(folder: str, text: str = "text") -> Column:

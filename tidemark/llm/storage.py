@@ -6,6 +6,8 @@ running, and a result that several steps read is computed once.
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,3 +37,8 @@ def stored_batches(folder: str, rows: int) -> Iterator[pa.RecordBatch]:
     for file in stored_files(folder):
         with FileSystem.from_uri(folder)[0].open_input_file(file) as source:
             yield from parquet.ParquetFile(source).iter_batches(rows)
+
+
+def worker_memory(purpose: str) -> dict:
+    """What a worker keeps from task to task; functions, and what belongs to them, arrive anew with each."""
+    return vars(sys.modules.setdefault(f"_kept_{purpose}", types.ModuleType(purpose)))
