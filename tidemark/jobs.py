@@ -28,7 +28,7 @@ from tidemark.operators.quality import (
     with_missing_delivery_flag,
 )
 from tidemark.plans import baskets, history, integrity, late_risk, marts, places, reports, reviews
-from tidemark.plans.incremental import DAILY_SALES_TABLES, apply_batch, merge_into_snapshot, read_snapshot
+from tidemark.plans.incremental import DAILY_SALES_TABLES, apply_batch, merge_into_snapshot, read_daily_sales, read_snapshot
 from tidemark.plans import star as star_tables
 from tidemark.plans.pipeline import (
     WarehouseStore,
@@ -427,13 +427,13 @@ def _batch_ids(history: DataFrame) -> list[str]:
 
 
 def incremental_silver_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver orders maintained batch by batch with key-bucket upserts, after the last batch."""
+    """Silver orders maintained batch by batch with upserts by key, after the last batch."""
     root = new_run_folder(spark, "merge")
     history = read_history(spark, source_dir, ORDERS)
     for batch_id in _batch_ids(history):
         batch = history.filter(F.col("batch_id") == batch_id)
-        merge_into_snapshot(spark, batch, ORDERS, f"{root}/silver/orders", f"{root}/quarantine/orders")
-    return read_snapshot(spark, f"{root}/silver/orders", ORDERS)
+        merge_into_snapshot(spark, batch, ORDERS, root, f"{root}/quarantine/orders")
+    return read_snapshot(spark, root, ORDERS)
 
 
 def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -449,7 +449,7 @@ def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
             root,
             {name: history.filter(F.col("batch_id") == batch_id) for name, history in histories.items()},
         )
-    return spark.read.parquet(f"{root}/marts/mart_sales_daily")
+    return read_daily_sales(spark, root)
 
 
 def silver_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,16 +1,12 @@
 """Incremental maintenance: merge each delivery batch by key, refresh only what it touched.
 
-Storage model.  Every incrementally maintained table is Parquet partitioned by one
-column -- a hash bucket of the key for silver snapshots, the purchase month for the
-facts -- and a batch rewrites only the partitions it touches, with dynamic partition
-overwrite.  The new content of a touched partition is computed first and staged
-(which also cuts the read-from-self dependency), then swapped in.  A partition that
-becomes empty is written as one placeholder row (``__present = false``) so the old
-rows are replaced; readers drop placeholders.
+Storage model.  All tables live in one :class:`~tidemark.sources.versions.VersionedStore`: a batch adds
+the rows it changed and rewrites no file, and its changes show in silver, facts and mart together, once
+it is complete.  A merge that failed is repeated from the state before it.
 
 Merge semantics.  A batch's rows are cast and validated exactly like a full
 cleaning; rejects go to the quarantine partition of that batch (replaced when the
-batch is merged again).  Valid rows compete with the stored row of their key under
+batch is merged again).  Valid rows compete with the stored rows of their key under
 :func:`~tidemark.operators.dedup.latest_per_key`, which is associative and
 idempotent, so merging batches one by one -- or merging one batch twice -- gives
 the same snapshot as cleaning the whole history at once.
@@ -18,13 +14,13 @@ the same snapshot as cleaning the whole history at once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.expressions import year_month_key
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.quality import clean_rows, rejected_rows
 from tidemark.plans import marts
@@ -32,41 +28,17 @@ from tidemark.plans.silver import classify_table, fix_rows
 from tidemark.plans.star import conform, star_schema, fact_order_items, fact_orders, orders_enriched
 from tidemark.plans.star import dim_reviews, payments_per_order
 from tidemark.sources.layout import MONTH_COLUMN, with_purchase_month
+from tidemark.sources.versions import VersionedStore, VersionedTable, newest_version
 from tidemark.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS, TableSpec
 
-PRESENT = "__present"
-BUCKET = "key_bucket"
-# Key buckets of a snapshot: size them so one bucket holds a few hundred MB.
-DEFAULT_BUCKETS = 8
 # Batch ordering columns kept in a snapshot so stored rows can compete with new ones.
 BATCH_ORDER = ("ingestion_date", "batch_id")
 
-
-def key_bucket(key: Sequence[str], buckets: int) -> Column:
-    """Stable hash bucket of a key, 0 .. buckets - 1 (null key parts hash as null)."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(buckets)).cast("int")
-
-
-def read_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The stored rows of an incrementally maintained table, placeholders dropped.
-
-    With ``schema`` (the stored columns, placeholder flag included) nothing is
-    inferred from file footers.
-    """
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path).filter(F.col(PRESENT)).drop(PRESENT)
-
-
-def stored_schema(rows: DataFrame) -> T.StructType:
-    """Schema of a maintained table holding ``rows``: its columns plus the placeholder flag."""
-    return T.StructType(list(rows.schema.fields) + [T.StructField(PRESENT, T.BooleanType())])
-
-
 _SPARK_TYPES = {"int": T.IntegerType(), "double": T.DoubleType(), "timestamp": T.TimestampNTZType()}
 
 
 def snapshot_schema(spec: TableSpec) -> T.StructType:
-    """Stored schema of a silver snapshot: output columns, batch order, key bucket, flag."""
+    """Stored columns of a silver snapshot: output columns and batch order."""
     fields = []
     for c in spec.output_columns:
         if c in spec.typed:
@@ -78,94 +50,66 @@ def snapshot_schema(spec: TableSpec) -> T.StructType:
         else:
             kind = T.StringType()
         fields.append(T.StructField(c, kind))
-    fields += [
-        T.StructField("ingestion_date", T.DateType()),
-        T.StructField("batch_id", T.StringType()),
-        T.StructField(BUCKET, T.IntegerType()),
-        T.StructField(PRESENT, T.BooleanType()),
-    ]
+    fields += [T.StructField("ingestion_date", T.DateType()), T.StructField("batch_id", T.StringType())]
     return T.StructType(fields)
 
 
-def fact_schema(table: str) -> T.StructType:
-    """Stored schema of a month-partitioned fact, placeholder flag included."""
-    fields = list(star_schema(table).fields)
-    fields += [T.StructField(MONTH_COLUMN, T.IntegerType()), T.StructField(PRESENT, T.BooleanType())]
-    return T.StructType(fields)
+def _latest_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return latest_per_key(rows, spec.key, [c for c in spec.output_columns if c not in spec.key])
 
 
-DAILY_SALES_SCHEMA = T.StructType(
+def silver_table(spec: TableSpec) -> VersionedTable:
+    """A silver snapshot; a late batch never undoes newer rows, whichever version holds them."""
+    return VersionedTable(f"silver/{spec.name}", snapshot_schema(spec), lambda rows: _latest_rows(rows, spec), spec.key)
+
+
+def _fact_table(name: str, *sort_by: str) -> VersionedTable:
+    """A fact by purchase month; in each month, the newest version that names an order has its rows."""
+    schema = T.StructType([*star_schema(name).fields, T.StructField(MONTH_COLUMN, T.IntegerType())])
+    return VersionedTable(f"star/{name}", schema, newest_version("order_id", MONTH_COLUMN), sort_by, (MONTH_COLUMN,))
+
+
+FACT_ORDERS = _fact_table("fact_orders", "order_id")
+FACT_ITEMS = _fact_table("fact_order_items", "order_id", "order_item_id")
+
+DAILY_SALES = VersionedTable(
+    "marts/mart_sales_daily",
+    T.StructType(
+        [
+            T.StructField("day", T.DateType()),
+            T.StructField("total_orders", T.LongType()),
+            T.StructField("orders_delivered", T.LongType()),
+            T.StructField("total_payments", T.DoubleType()),
+            T.StructField("avg_payments", T.DoubleType()),
+            T.StructField("avg_review", T.DoubleType()),
+            T.StructField("items_per_order", T.DoubleType()),
+        ]
+    ),
+    newest_version("day"),
+    ("day",),
+)
+
+_ORDER_PLACE = T.StructType(
     [
+        T.StructField("order_id", T.StringType()),
+        T.StructField(MONTH_COLUMN, T.IntegerType()),
         T.StructField("day", T.DateType()),
-        T.StructField("total_orders", T.LongType()),
-        T.StructField("orders_delivered", T.LongType()),
-        T.StructField("total_payments", T.DoubleType()),
-        T.StructField("avg_payments", T.DoubleType()),
-        T.StructField("avg_review", T.DoubleType()),
-        T.StructField("items_per_order", T.DoubleType()),
     ]
 )
+#: Orders that a batch concerns, and the month and day each had before it.
+_AFFECTED = VersionedTable("changes/affected_orders", T.StructType(_ORDER_PLACE.fields[:1]), newest_version("order_id"), ("order_id",))
+_FORMER = VersionedTable("changes/former_places", _ORDER_PLACE, newest_version("order_id"), ("order_id",))
+_DAYS = VersionedTable("changes/affected_days", T.StructType(_ORDER_PLACE.fields[2:]), newest_version("day"), ("day",))
 
 
-def exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    """Whether a maintained table has been stored at ``path`` (no file is read)."""
-    try:
-        spark.read.schema(schema).parquet(path)
-        return True
-    except AnalysisException:
-        return False
-
-
-def replace_partitions(
-    spark: SparkSession,
-    path: str,
-    new_content: DataFrame,
-    touched: DataFrame,
-    partition_col: str,
-    sort_by: Sequence[str] = (),
-    bounded_partitions: bool = False,
-) -> None:
-    """Make ``new_content`` the whole content of every partition listed in ``touched``.
-
-    ``touched`` has one column, ``partition_col``.  Partitions not listed keep their
-    files; a listed partition without new rows gets a placeholder row.  The new
-    content is computed once into a staging folder.  Partitions of bounded size
-    (key buckets) are then written by one task each; others (months) are
-    range-partitioned on (partition column, ``sort_by``), so a large partition is
-    split over several tasks holding contiguous key ranges.
-    """
-    staging = f"{path.rstrip('/')}_staging"
-    new_content.withColumn(PRESENT, F.lit(True)).write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(stored_schema(new_content)).parquet(staging)
-    empty = touched.distinct().join(staged.select(partition_col).distinct(), on=[partition_col], how="left_anti")
-    filler = empty.select(
-        *[
-            F.col(partition_col) if c == partition_col else F.lit(None).cast(new_content.schema[c].dataType).alias(c)
-            for c in new_content.columns
-        ],
-        F.lit(False).alias(PRESENT),
-    )
-    keys = [partition_col, *sort_by]
-    rows = staged.unionByName(filler)
-    laid_out = rows.repartition(partition_col) if bounded_partitions else rows.repartitionByRange(*keys)
-    (
-        laid_out.sortWithinPartitions(*keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
-def _snapshot_columns(spec: TableSpec) -> list[str]:
-    return [*spec.output_columns, *BATCH_ORDER]
+# ---------------------------------------------------------------- silver
 
 
 def batch_candidates(batch: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """(valid fixed rows with batch order columns, rejected rows) of one batch."""
     classified = classify_table(batch, spec)
     fixed = fix_rows(clean_rows(classified), spec)
-    return fixed.select(*_snapshot_columns(spec)), rejected_rows(classified)
+    return fixed.select(*spec.output_columns, *BATCH_ORDER), rejected_rows(classified)
 
 
 def write_rejects(rejects: DataFrame, quarantine_path: str, partition: str, value: object) -> None:
@@ -180,45 +124,33 @@ def read_rejects(spark: SparkSession, quarantine_path: str, spec: TableSpec) ->
     return spark.read.schema(schema).parquet(quarantine_path).select(*schema.fieldNames())
 
 
-def merge_into_snapshot(
-    spark: SparkSession,
-    batch: DataFrame,
-    spec: TableSpec,
-    snapshot_path: str,
-    quarantine_path: str,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Merge one delivery batch into a silver snapshot; returns its valid candidate rows.
+def add_candidates(store: VersionedStore, candidates: DataFrame, spec: TableSpec) -> None:
+    """Add valid rows to a snapshot's open version, one row per key."""
+    store.write(silver_table(spec), _latest_rows(candidates, spec))
 
-    The batch's rejects replace that batch's quarantine partition.
-    """
+
+def _add_batch(store: VersionedStore, batch: DataFrame, spec: TableSpec, quarantine_path: str) -> None:
     candidates, rejects = batch_candidates(batch, spec)
     for row in batch.select("batch_id").distinct().collect():
         write_rejects(rejects.where(F.col("batch_id") == row.batch_id), quarantine_path, "batch_id", row.batch_id)
-    merge_candidates(spark, candidates, spec, snapshot_path, buckets)
-    return candidates
+    add_candidates(store, candidates, spec)
 
 
-def merge_candidates(
-    spark: SparkSession, candidates: DataFrame, spec: TableSpec, snapshot_path: str, buckets: int = DEFAULT_BUCKETS
+def merge_into_snapshot(
+    spark: SparkSession, batch: DataFrame, spec: TableSpec, root: str, quarantine_path: str
 ) -> None:
-    """Upsert valid rows into a snapshot; only the key buckets they fall into are rewritten."""
-    fresh = candidates.withColumn(BUCKET, key_bucket(spec.key, buckets))
-    touched = fresh.select(BUCKET).distinct()
-    schema = stored_schema(fresh)
-    if exists(spark, snapshot_path, schema):
-        stored = read_present(spark, snapshot_path, schema).select(*fresh.columns).join(touched, BUCKET, "left_semi")
-        pool = stored.unionByName(fresh)
-    else:
-        pool = fresh
-    ties = [c for c in spec.output_columns if c not in spec.key]
-    winners = latest_per_key(pool, spec.key, ties)
-    replace_partitions(spark, snapshot_path, winners, touched, BUCKET, spec.key, bounded_partitions=True)
+    """Merge one delivery batch into the silver snapshot kept under ``root``.
+
+    The batch's rejects replace that batch's quarantine partition.
+    """
+    store = VersionedStore(spark, root)
+    _add_batch(store, batch, spec, quarantine_path)
+    store.commit()
 
 
-def read_snapshot(spark: SparkSession, snapshot_path: str, spec: TableSpec) -> DataFrame:
-    """The silver table held by a snapshot, in its output columns."""
-    return read_present(spark, snapshot_path, snapshot_schema(spec)).select(*spec.output_columns)
+def read_snapshot(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
+    """The current silver table kept under ``root``, in its output columns."""
+    return VersionedStore(spark, root).current(silver_table(spec)).select(*spec.output_columns)
 
 
 # ---------------------------------------------------------------- star and daily mart
@@ -239,116 +171,65 @@ def _facts_for(
     return order_fact, item_fact
 
 
-def _replace_fact(
-    spark: SparkSession, path: str, table: str, new_rows: DataFrame, affected: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Swap the affected orders' rows of a month-partitioned fact; returns touched months."""
-    new_rows = with_purchase_month(new_rows)
-    if exists(spark, path, fact_schema(table)):
-        old = read_present(spark, path, fact_schema(table)).select(*new_rows.columns)
-        old_months = old.join(affected, "order_id", "left_semi").select(MONTH_COLUMN)
-        touched = old_months.unionByName(new_rows.select(MONTH_COLUMN)).distinct()
-        kept = old.join(touched, old[MONTH_COLUMN].eqNullSafe(touched[MONTH_COLUMN]), "left_semi").join(
-            affected, "order_id", "left_anti"
-        )
-        content = kept.unionByName(new_rows)
-    else:
-        touched = new_rows.select(MONTH_COLUMN).distinct()
-        content = new_rows
-    touched_path = f"{path.rstrip('/')}_touched"
-    touched.write.mode("overwrite").parquet(touched_path)
-    touched = spark.read.parquet(touched_path)
-    replace_partitions(spark, path, content, touched, MONTH_COLUMN, keys)
-    return touched
-
-
-def refresh_daily_sales(
-    spark: SparkSession, mart_path: str, fact_orders_path: str, fact_items_path: str, days: DataFrame
-) -> None:
-    """Recompute the daily sales rows of ``days`` from the facts; other days keep their rows.
+def _in_months(days: DataFrame) -> Column:
+    """Whether a fact row's month holds one of some days; the months are listed, so other folders aren't read."""
+    months = [row[0] for row in days.select(year_month_key(F.col("day"))).distinct().collect()]
+    listed = F.col(MONTH_COLUMN).isin([month for month in months if month is not None])
+    return listed | F.col(MONTH_COLUMN).isNull() if None in months else listed
 
-    The facts are read through a month filter (partition pruning) before the day
-    filter, so only the months holding affected days are scanned.  The mart holds
-    one row per day, so it is restaged whole; the recomputation is what stays local.
-    """
-    day = F.to_date("order_purchase_timestamp")
-    months = days.select((F.year("day") * 100 + F.month("day")).cast("int").alias(MONTH_COLUMN)).distinct()
-
-    def affected_rows(path: str, table: str) -> DataFrame:
-        facts = read_present(spark, path, fact_schema(table))
-        facts = facts.join(months, facts[MONTH_COLUMN].eqNullSafe(months[MONTH_COLUMN]), "left_semi")
-        return facts.join(days, day.eqNullSafe(days["day"]), "left_semi").drop(MONTH_COLUMN)
-
-    recomputed = marts.sales_daily(
-        affected_rows(fact_orders_path, "fact_orders"), affected_rows(fact_items_path, "fact_order_items")
-    )
-    if exists(spark, mart_path, DAILY_SALES_SCHEMA):
-        old = spark.read.schema(DAILY_SALES_SCHEMA).parquet(mart_path)
-        unchanged = old.join(days, old["day"].eqNullSafe(days["day"]), "left_anti")
-        merged = unchanged.unionByName(recomputed)
-    else:
-        merged = recomputed
-    staging = f"{mart_path.rstrip('/')}_staging"
-    merged.write.mode("overwrite").parquet(staging)
-    # One row per day: the rows keep their partitioning and are only sorted within it.
-    staged = spark.read.schema(DAILY_SALES_SCHEMA).parquet(staging)
-    staged.sortWithinPartitions("day").write.mode("overwrite").parquet(mart_path)
+
+def _refresh_daily_sales(store: VersionedStore, days: DataFrame) -> None:
+    """Recompute the daily sales of ``days`` from the facts; other days keep their rows."""
+    in_months = _in_months(days)
+
+    def affected_rows(fact: VersionedTable) -> DataFrame:
+        day = F.to_date("order_purchase_timestamp")
+        rows = store.current(fact, with_open=True, where=in_months)
+        return rows.join(days, day.eqNullSafe(days["day"]), "left_semi")
+
+    store.write(DAILY_SALES, marts.sales_daily(affected_rows(FACT_ORDERS), affected_rows(FACT_ITEMS)), gone=days)
 
 
 DAILY_SALES_TABLES = (ORDERS, CUSTOMERS, ORDER_ITEMS, PAYMENTS, REVIEWS)
 
 
-def apply_batch(spark: SparkSession, root: str, batch_tables: dict[str, DataFrame], buckets: int = DEFAULT_BUCKETS):
+def apply_batch(spark: SparkSession, root: str, batch_tables: Mapping[str, DataFrame]) -> None:
     """Merge one batch into silver, update the two facts by order, refresh affected days.
 
     ``batch_tables`` maps a table name (orders, customers, order_items, payments,
-    reviews) to that batch's raw rows.
+    reviews) to that batch's raw rows.  If the merge is stopped, apply the batch again.
     """
-    root = root.rstrip("/")
-    candidates = {}
+    store = VersionedStore(spark, root)
     for spec in DAILY_SALES_TABLES:
-        candidates[spec.name] = merge_into_snapshot(
-            spark,
-            batch_tables[spec.name],
-            spec,
-            f"{root}/silver/{spec.name}",
-            f"{root}/quarantine/{spec.name}",
-            buckets,
-        )
-    silver = {spec.name: read_snapshot(spark, f"{root}/silver/{spec.name}", spec) for spec in DAILY_SALES_TABLES}
-    moved_buyers = silver["orders"].join(
-        candidates["customers"].select("customer_id").distinct(), "customer_id", "left_semi"
-    )
-    affected = (
-        candidates["orders"].select("order_id")
-        .unionByName(candidates["order_items"].select("order_id"))
-        .unionByName(candidates["payments"].select("order_id"))
-        .unionByName(candidates["reviews"].select("order_id"))
-        .unionByName(moved_buyers.select("order_id"))
-        .filter(F.col("order_id").isNotNull())
-        .distinct()
-    )
-    affected_path = f"{root}/_affected_orders"
-    affected.write.mode("overwrite").parquet(affected_path)
-    affected = spark.read.parquet(affected_path)
-
-    new_orders, new_items = _facts_for(
-        silver["orders"], silver["customers"], silver["order_items"], silver["payments"], silver["reviews"], affected
-    )
-    orders_path, items_path = f"{root}/star/fact_orders", f"{root}/star/fact_order_items"
-    # Days an affected order had before this batch, captured before the fact changes.
-    if exists(spark, orders_path, fact_schema("fact_orders")):
-        before = read_present(spark, orders_path, fact_schema("fact_orders")).join(affected, "order_id", "left_semi")
-        old_days = before.select(F.to_date("order_purchase_timestamp").alias("day"))
-    else:
-        old_days = None
-    days = new_orders.select(F.to_date("order_purchase_timestamp").alias("day"))
-    if old_days is not None:
-        days = days.unionByName(old_days)
-    days_path = f"{root}/_affected_days"
-    days.distinct().write.mode("overwrite").parquet(days_path)
-    days = spark.read.parquet(days_path)
-
-    _replace_fact(spark, orders_path, "fact_orders", new_orders, affected, ["order_id"])
-    _replace_fact(spark, items_path, "fact_order_items", new_items, affected, ["order_id", "order_item_id"])
-    refresh_daily_sales(spark, f"{root}/marts/mart_sales_daily", orders_path, items_path, days)
+        _add_batch(store, batch_tables[spec.name], spec, f"{store.root}/quarantine/{spec.name}")
+    changed = {spec.name: store.opened(silver_table(spec)) for spec in DAILY_SALES_TABLES}
+    silver = {spec.name: store.current(silver_table(spec), with_open=True) for spec in DAILY_SALES_TABLES}
+
+    affected = silver["orders"].join(changed["customers"], "customer_id", "left_semi").select("order_id")
+    for name in ("orders", "order_items", "payments", "reviews"):
+        affected = affected.unionByName(changed[name].select("order_id"))
+    store.write(_AFFECTED, affected.where(F.col("order_id").isNotNull()).distinct())
+    affected = store.opened(_AFFECTED)
+
+    day = F.to_date("order_purchase_timestamp").alias("day")
+    former = store.current(FACT_ORDERS).join(affected, "order_id", "left_semi")
+    store.write(_FORMER, former.select("order_id", MONTH_COLUMN, day))
+    former = store.opened(_FORMER)
+
+    new_orders, new_items = _facts_for(*(silver[spec.name] for spec in DAILY_SALES_TABLES), affected)
+    for fact, rows in ((FACT_ORDERS, new_orders), (FACT_ITEMS, new_items)):
+        store.write(fact, with_purchase_month(rows), gone=former.select("order_id", MONTH_COLUMN))
+
+    store.write(_DAYS, store.opened(FACT_ORDERS).select(day).unionByName(former.select("day")).distinct())
+    _refresh_daily_sales(store, store.opened(_DAYS))
+    store.commit()
+
+
+def read_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The daily sales mart kept by :func:`apply_batch`."""
+    return VersionedStore(spark, root).current(DAILY_SALES)
+
+
+def compact_daily_sales(spark: SparkSession, root: str) -> None:
+    """Compact every table that :func:`apply_batch` keeps; run it between batches, once reading slows down."""
+    VersionedStore(spark, root).compact([*map(silver_table, DAILY_SALES_TABLES), FACT_ORDERS, FACT_ITEMS, DAILY_SALES])

@@ -1,10 +1,10 @@
 """Continuous silver orders and live daily order counts from the order stream.
 
 Each micro-batch is cast and validated like a full cleaning; rejects replace the
-quarantine partition of that micro-batch (its epoch), valid rows are upserted into
-the key-bucketed silver snapshot (see :mod:`tidemark.plans.incremental`).
-``foreachBatch`` may replay a micro-batch after a failure; both writes are
-idempotent, so a replay changes nothing.
+quarantine partition of that micro-batch (its epoch), valid rows are added to the silver
+snapshot as a new version (see :mod:`tidemark.sources.versions`), which shows together with
+the daily counts.  ``foreachBatch`` may replay a micro-batch after a failure: one that failed
+starts from the state before it, and one that was complete changes nothing.
 
 The daily counts follow status changes: for the orders a micro-batch touches, the
 days they were on before and are on after the upsert are recounted from the
@@ -16,28 +16,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.plans.incremental import (
-    batch_candidates,
-    exists,
-    merge_candidates,
-    read_snapshot,
-    snapshot_schema,
-    write_rejects,
-)
+from tidemark.plans.incremental import add_candidates, batch_candidates, silver_table, write_rejects
+from tidemark.sources.versions import VersionedStore, VersionedTable, newest_version
 from tidemark.specs import ORDERS
 
+SILVER_ORDERS = silver_table(ORDERS)
 
-DAILY_COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("total_orders", T.LongType()),
-        T.StructField("orders_delivered", T.LongType()),
-    ]
+_DAY = T.StructField("day", T.DateType())
+DAILY_COUNTS = VersionedTable(
+    "marts/daily_orders",
+    T.StructType([_DAY, T.StructField("total_orders", T.LongType()), T.StructField("orders_delivered", T.LongType())]),
+    newest_version("day"),
+    ("day",),
 )
+_DAYS = VersionedTable("changes/affected_days", T.StructType([_DAY]), newest_version("day"), ("day",))
 
 
 def order_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -53,62 +48,52 @@ def order_stream(spark: SparkSession, landing: str, files_per_trigger: int | Non
 
 
 class OrdersUpsert:
-    """The ``foreachBatch`` function maintaining silver orders (and optionally daily counts)."""
+    """The ``foreachBatch`` function maintaining silver orders (and optionally daily counts).
+
+    Daily counts cover all orders only if they are kept from the first micro-batch on.
+    """
 
     def __init__(self, root: str, with_daily_counts: bool = False):
         self.root = root.rstrip("/")
         self.with_daily_counts = with_daily_counts
 
-    @property
-    def snapshot(self) -> str:
-        return f"{self.root}/silver/orders"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine/orders"
-
-    @property
-    def daily(self) -> str:
-        return f"{self.root}/marts/daily_orders"
-
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
+        store = VersionedStore(batch.sparkSession, self.root)
         candidates, rejects = batch_candidates(batch, ORDERS)
-        write_rejects(rejects, self.quarantine, "epoch", epoch_id)
-        staged = f"{self.root}/_epoch_candidates"
-        candidates.write.mode("overwrite").parquet(staged)
-        candidates = spark.read.parquet(staged)
-        touched = candidates.select("order_id").distinct()
-        days_path = f"{self.root}/_epoch_days"
-        if self.with_daily_counts:
-            self._days_of(spark, touched).write.mode("overwrite").parquet(days_path)
-        merge_candidates(spark, candidates, ORDERS, self.snapshot)
+        write_rejects(rejects, f"{self.root}/quarantine/orders", "epoch", epoch_id)
+        add_candidates(store, candidates, ORDERS)
         if self.with_daily_counts:
-            days = spark.read.parquet(days_path).unionByName(self._days_of(spark, touched)).distinct()
-            self._recount(spark, days)
-
-    def _days_of(self, spark: SparkSession, orders: DataFrame) -> DataFrame:
-        if not exists(spark, self.snapshot, snapshot_schema(ORDERS)):
-            return spark.createDataFrame([], "day date")
-        current = read_snapshot(spark, self.snapshot, ORDERS).join(orders, "order_id", "left_semi")
-        return current.select(F.to_date("order_purchase_timestamp").alias("day")).distinct()
-
-    def _recount(self, spark: SparkSession, days: DataFrame) -> None:
-        orders = read_snapshot(spark, self.snapshot, ORDERS).withColumn("day", F.to_date("order_purchase_timestamp"))
-        counted = (
-            orders.join(days, orders["day"].eqNullSafe(days["day"]), "left_semi")
-            .groupBy("day")
-            .agg(
-                F.count(F.lit(1)).alias("total_orders"),
-                F.count_if(F.col("order_status") == "delivered").alias("orders_delivered"),
-            )
+            _recount(store)
+        store.commit()
+
+
+def _recount(store: VersionedStore) -> None:
+    """Count again the days on which the open version's orders were before it, or are now."""
+    day = F.to_date("order_purchase_timestamp").alias("day")
+    changed = store.opened(SILVER_ORDERS).select("order_id")
+    before, now = (store.current(SILVER_ORDERS, with_open).select("order_id", "order_status", day) for with_open in (False, True))
+    moved = before.unionByName(now).join(changed, "order_id", "left_semi")
+    store.write(_DAYS, moved.select("day").distinct())
+    days = store.opened(_DAYS)
+    counted = (
+        now.join(days, now["day"].eqNullSafe(days["day"]), "left_semi")
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("total_orders"),
+            F.count_if(F.col("order_status") == "delivered").alias("orders_delivered"),
         )
-        if exists(spark, self.daily, DAILY_COUNTS_SCHEMA):
-            old = spark.read.schema(DAILY_COUNTS_SCHEMA).parquet(self.daily)
-            counted = old.join(days, old["day"].eqNullSafe(days["day"]), "left_anti").unionByName(counted)
-        staging = f"{self.daily}_staging"
-        counted.write.mode("overwrite").parquet(staging)
-        spark.read.schema(DAILY_COUNTS_SCHEMA).parquet(staging).write.mode("overwrite").parquet(self.daily)
+    )
+    store.write(DAILY_COUNTS, counted, gone=days)
+
+
+def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and delivered orders per purchase day, as of the last micro-batch."""
+    return VersionedStore(spark, root).current(DAILY_COUNTS)
+
+
+def compact_orders(spark: SparkSession, root: str, with_daily_counts: bool = False) -> None:
+    """Compact what the upsert keeps; run it while the stream is stopped, once reading slows down."""
+    VersionedStore(spark, root).compact([SILVER_ORDERS, DAILY_COUNTS] if with_daily_counts else [SILVER_ORDERS])
 
 
 def start_orders_upsert(
