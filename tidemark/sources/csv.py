@@ -2,7 +2,7 @@
 
 Quoting follows RFC 4180: a field holding a comma, quote or line break is quoted
 and inner quotes are doubled.  Nothing is trimmed or inferred, and an empty field
-is null.  Any table may hold a quoted line break, so all are read in multi-line mode.
+is null.  Files read together must have equal headers; others are refused.  Any table may hold a quoted line break, so all are read in multi-line mode.
 Such files are not split: deliver a large table as many files to read it in parallel.
 """
 
@@ -18,6 +18,7 @@ READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "inferSchema": "false",
+    "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",

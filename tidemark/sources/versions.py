@@ -80,8 +80,8 @@ class VersionedStore:
         if gone is not None:
             changed = changed.unionByName(gone.withColumn(PRESENT, F.lit(False)), allowMissingColumns=True)
         layout = [*table.partition_by, *table.sort_by]
-        if table.partition_by:
-            changed = changed.repartitionByRange(*layout)
+        if table.partition_by:  # a few files per folder; adaptive execution splits large folders over several tasks
+            changed = changed.hint("rebalance", *map(F.col, table.partition_by))
         writer = changed.sortWithinPartitions(*layout).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if table.partition_by:
             writer = writer.partitionBy(*table.partition_by)

@@ -2,57 +2,50 @@
 
 Layout of the watched folder: ``<landing>/<dataset>/<batch_id>/*.csv`` -- one
 folder per delivery batch, named by its ``yyyyMMddHHmmss`` batch id.  One
-streaming query per table reads new files with the table's fixed all-text schema,
-stamps every row with the lineage of the batch its folder names, and appends to
-the bronze table through the Parquet file sink.  The sink's commit log and the
-source's checkpointed file list make the ingestion exactly-once: a stopped query
-restarts from its checkpoint without losing or re-reading a file.
+streaming query per table watches for new files.  A folder with a new file is ingested
+whole, just as :func:`~tidemark.sources.bronze.ingest_batch` does it: columns are matched by
+header name, and the batch's bronze partition is replaced.  So a file that is
+seen twice after a failure isn't stored twice, and both ways of ingesting may fill one table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.sources.bronze import PARTITION_COLUMNS, bronze_path
-from tidemark.sources.csv import READ_OPTIONS
+from tidemark.sources.bronze import ingest_batch
 from tidemark.specs import ALL_TABLES, TableSpec
 
-BATCH_FOLDER = r"/([0-9]{14})/[^/]*$"
+BATCH_FOLDER = r"^(.*/([0-9]{14}))/[^/]*$"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def delivery_stream(spark: SparkSession, landing: str, spec: TableSpec) -> DataFrame:
-    """New delivery files of one table as a stream of stamped bronze rows."""
-    files = (
-        spark.readStream.schema(spec.text_schema)
-        .options(**READ_OPTIONS)
-        .csv(f"{landing.rstrip('/')}/{spec.dataset}/*/*.csv")
-    )
-    batch_id = F.regexp_extract(F.col("_metadata.file_path"), BATCH_FOLDER, 1)
-    run_time = F.to_timestamp_ntz(batch_id, F.lit("yyyyMMddHHmmss"))
-    return files.select(
-        *spec.source_columns,
-        run_time.alias("ingestion_timestamp"),
-        F.to_date(run_time).alias("ingestion_date"),
-        batch_id.alias("batch_id"),
-        F.lit(spec.dataset).alias("source_file"),
-    )
+    """The ``folder`` and ``batch_id`` of each new delivery file of one table; no content is read."""
+    files = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS).load(f"{landing.rstrip('/')}/{spec.dataset}/*/*.csv")
+    return files.select(*(F.regexp_extract("path", BATCH_FOLDER, i + 1).alias(c) for i, c in enumerate(("folder", "batch_id"))))
 
 
 def start_bronze_stream(
     spark: SparkSession, landing: str, bronze_root: str, checkpoint_root: str, spec: TableSpec, available_now: bool
 ) -> StreamingQuery:
     """Start the ingestion query of one table (``available_now``: drain what landed, then stop)."""
+
+    def ingest(files: DataFrame, epoch_id: int) -> None:
+        for row in files.where("batch_id != ''").distinct().sort("batch_id").collect():  # one row per delivery
+            run_time = dt.datetime.strptime(row.batch_id, "%Y%m%d%H%M%S")
+            ingest_batch(files.sparkSession, {spec.dataset: row.folder}, run_time, bronze_root)
+
     writer = (
         delivery_stream(spark, landing, spec)
-        .writeStream.format("parquet")
+        .writeStream.foreachBatch(ingest)
         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{spec.bronze_name}")
-        .partitionBy(*PARTITION_COLUMNS)
-        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(bronze_path(bronze_root, spec))
+    return writer.start()
 
 
 def ingest_available(spark: SparkSession, landing: str, bronze_root: str, checkpoint_root: str) -> None:
