@@ -193,7 +193,7 @@ def silver_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows read, corrupt, invalid, superseded or merged, and kept, per silver table.
 
-    The counts are observed while the eight silver tables are written.
+    The counts are taken from the stored tables and quarantines.
     """
     store = WarehouseStore(new_run_folder(spark, "silver"))
     return store_silver(spark, _warehouse(spark, source_dir), store)

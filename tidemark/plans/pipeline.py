@@ -23,16 +23,15 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.quality import CAST_STAGE, RULE_STAGE, STAGE, clean_rows
-from tidemark.plans.silver import CleanedTable, current_rows
+from tidemark.operators.quality import CAST_STAGE, RULE_STAGE, STAGE
+from tidemark.plans.silver import CleanedTable
 from tidemark.plans.star import STAR_KEYS, STAR_LOAD_ORDER, Star, build_star, conform
 from tidemark.plans.warehouse import MART_KEYS, MART_NAMES, Warehouse, build_mart
 from tidemark.sources.bronze import append_batch, ingest_batch
@@ -90,29 +89,24 @@ class WarehouseStore:
 # ---------------------------------------------------------------- layers
 
 
-def store_silver_table(
-    cleaned: CleanedTable, store: WarehouseStore, quarantine_mode: str = "overwrite"
-) -> tuple[str, int, int, int, int, int]:
+def store_silver_table(cleaned: CleanedTable, store: WarehouseStore) -> tuple[str, int, int, int, int, int]:
     """Replace one silver table and its quarantine; return its audit row.
 
-    The counts are observed while the silver table is written, from the same
-    classification, so they describe exactly what was stored.
+    Rows are counted in the stored tables, so work that is repeated after a lost executor
+    doesn't count twice.
     """
-    spec = cleaned.spec
-    assessed = Observation(f"assessed_{spec.name}_{uuid.uuid4().hex[:8]}")
-    kept = Observation(f"kept_{spec.name}_{uuid.uuid4().hex[:8]}")
-    classified = cleaned.classified.observe(
-        assessed,
-        F.count(F.lit(1)).alias("read"),
-        F.count_if(F.col(STAGE) == CAST_STAGE).alias("corrupt"),
-        F.count_if(F.col(STAGE) == RULE_STAGE).alias("invalid"),
+    name = cleaned.spec.name
+    cleaned.table.sortWithinPartitions(*cleaned.spec.key).write.mode("overwrite").parquet(store.silver(name))
+    write_quarantine(cleaned.rejects, store.quarantine(name))
+    spark = cleaned.source.sparkSession
+    rows = (
+        cleaned.source.select(F.lit("read").alias("kind"))
+        .unionByName(read_table(spark, store.quarantine(name)).select(F.col(STAGE).alias("kind")))
+        .unionByName(read_table(spark, store.silver(name)).select(F.lit("kept").alias("kind")))
     )
-    table = current_rows(clean_rows(classified), spec).observe(kept, F.count(F.lit(1)).alias("kept"))
-    table.sortWithinPartitions(*spec.key).write.mode("overwrite").parquet(store.silver(spec.name))
-    write_quarantine(cleaned.rejects, store.quarantine(spec.name), quarantine_mode)
-    j, k = assessed.get, kept.get
-    superseded = j["read"] - j["corrupt"] - j["invalid"] - k["kept"]
-    return (spec.name, j["read"], j["corrupt"], j["invalid"], superseded, k["kept"])
+    counts = {row["kind"]: row["count"] for row in rows.groupBy("kind").count().collect()}
+    read, corrupt, invalid, kept = (counts.get(kind, 0) for kind in ("read", CAST_STAGE, RULE_STAGE, "kept"))
+    return (name, read, corrupt, invalid, read - corrupt - invalid - kept, kept)
 
 
 def store_audit(spark: SparkSession, rows: Sequence[tuple], store: WarehouseStore) -> DataFrame:
@@ -121,11 +115,9 @@ def store_audit(spark: SparkSession, rows: Sequence[tuple], store: WarehouseStor
     return read_table(spark, store.audit)
 
 
-def store_silver(
-    spark: SparkSession, warehouse: Warehouse, store: WarehouseStore, quarantine_mode: str = "overwrite"
-) -> DataFrame:
+def store_silver(spark: SparkSession, warehouse: Warehouse, store: WarehouseStore) -> DataFrame:
     """Write all silver tables and their quarantines; return the audit of this run."""
-    rows = [store_silver_table(warehouse.cleaned(spec), store, quarantine_mode) for spec in ALL_TABLES]
+    rows = [store_silver_table(warehouse.cleaned(spec), store) for spec in ALL_TABLES]
     return store_audit(spark, rows, store)
 
 

@@ -58,6 +58,7 @@ class CleanedTable:
     """The lazy products of cleaning one table."""
 
     spec: TableSpec
+    source: DataFrame
     classified: DataFrame
     table: DataFrame
 
@@ -100,7 +101,7 @@ def current_rows(valid: DataFrame, spec: TableSpec) -> DataFrame:
 def clean_table(bronze: DataFrame, spec: TableSpec) -> CleanedTable:
     """Clean a table's whole bronze history into its silver snapshot."""
     classified = classify_table(bronze, spec)
-    return CleanedTable(spec, classified, current_rows(clean_rows(classified), spec))
+    return CleanedTable(spec, bronze, classified, current_rows(clean_rows(classified), spec))
 
 
 def audit_counts(name: str, classified: DataFrame, table: DataFrame) -> DataFrame:
