@@ -33,6 +33,23 @@ def test_quoted_line_breaks_stay_in_their_row(spark, tmp_path):
         assert [tuple(row)[last] for row in read_delivery(spark, str(path), spec).collect()] == ["two\nlines"]
 
 
+def test_large_files_are_shared_out_unless_a_record_spans_lines(spark, tmp_path):
+    columns = specs.SELLERS.source_columns
+    rows = [(f"s{i}", "01000", ('say ""hi"", then go', "são paulo", "")[i % 3], "SP") for i in range(300)]
+    text = "\n".join([",".join(columns), *(f'{a},{b},"{c}",{d}' if c else f"{a},{b},,{d}" for a, b, c, d in rows)]) + "\n"
+    expected = {(a, b, c.replace('""', '"') or None, d) for a, b, c, d in rows}
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        for name, more, found in [("plain", "", set()), ("spanning", 'x,1,"two\nlines",SP\n', {("x", "1", "two\nlines", "SP")})]:
+            (tmp_path / name).write_text(text + more)
+            read = read_delivery(spark, str(tmp_path / name), specs.SELLERS)
+            assert {tuple(row) for row in read.collect()} == expected | found and read.count() == len(expected | found)
+            assert (read.rdd.getNumPartitions() > 5) == (name == "plain")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+
+
 @pytest.mark.parametrize("amount", ["1e30", "1e-13"])
 def test_payment_totals_hold_any_amount(spark, amount):
     payments = spark.createDataFrame([("a", float(amount)), ("a", float(amount)), ("b", None)], "order_id string, payment_value double")

@@ -2,19 +2,21 @@
 
 Quoting follows RFC 4180: a field holding a comma, quote or line break is quoted
 and inner quotes are doubled.  Nothing is trimmed or inferred, and an empty field
-is null.  Files read together must have equal headers; others are refused.  Any table may hold a quoted line break, so all are read in multi-line mode.
-Such files are not split: deliver a large table as many files to read it in parallel.
+is null.  Files read together must have equal headers; others are refused.
+
+Any table may hold a quoted line break.  A file that does is read by one task, because a part of it
+can't tell whether it starts inside quotes; all other files are shared out over several tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.specs import TableSpec
 
 READ_OPTIONS = {
     "header": "true",
-    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "inferSchema": "false",
@@ -25,9 +27,21 @@ READ_OPTIONS = {
 }
 
 
+def _may_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a record may hold a line break: then the line where it starts has an odd number of quotes.
+
+    Files that one task reads anyway aren't searched.
+    """
+    lines = spark.read.text(path)
+    if lines.rdd.getNumPartitions() <= 1:  # known from the files' sizes; no job runs
+        return True
+    n_quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    return not lines.where(n_quotes % 2 == 1).isEmpty()
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV with the header's column names, every column as text."""
-    return spark.read.options(**READ_OPTIONS).csv(path)
+    return spark.read.options(**READ_OPTIONS, multiLine=_may_span_lines(spark, path)).csv(path)
 
 
 def read_delivery(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
