@@ -33,6 +33,26 @@ def test_quoted_line_breaks_stay_in_their_row(spark, tmp_path):
         assert [tuple(row)[last] for row in read_delivery(spark, str(path), spec).collect()] == ["two\nlines"]
 
 
+def test_records_cut_between_tasks_are_put_together(spark, tmp_path):
+    """Made-up rows whose quoted texts span many lines; small parts cut them everywhere."""
+    rows = [(f"s{i}", "\n".join(f'{i}, "{j}"\r' for j in range(i % 7 * (40 if i == 90 else 1))) or None, None, f" {i} ") for i in range(200)]
+    quoted = lambda text: "" if text is None else '"' + text.replace('"', '""') + '"'
+    body = "".join(",".join(map(quoted, row)) + "\n" for row in rows)
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        for name in ("a", "b"):
+            (tmp_path / f"{name}.csv").write_bytes((",".join(specs.SELLERS.source_columns) + "\n" + body).encode())
+        assert sorted(map(tuple, read_delivery(spark, str(tmp_path), specs.SELLERS).collect()), key=str) == sorted(rows * 2, key=str)
+        (tmp_path / "returns.csv").write_bytes((",".join(specs.SELLERS.source_columns) + "\n" + body).replace("\r", "").replace("\n", "\r\n").encode())
+        found = read_delivery(spark, f"{tmp_path}/returns.csv", specs.SELLERS).collect()
+        assert sorted(map(tuple, found), key=str) == sorted(((a, b and b.replace("\r", ""), c, d) for a, b, c, d in rows), key=str)
+        (tmp_path / "stray.csv").write_text(",".join(specs.SELLERS.source_columns) + "\n" + 'x,5" pipe,"two\nlines",SP\n' * 100)
+        assert {tuple(row) for row in read_delivery(spark, f"{tmp_path}/stray.csv", specs.SELLERS).collect()} == {("x", '5" pipe', "two\nlines", "SP")}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+
+
 def test_large_files_are_shared_out_unless_a_record_spans_lines(spark, tmp_path):
     columns = specs.SELLERS.source_columns
     rows = [(f"s{i}", "01000", ('say ""hi"", then go', "são paulo", "")[i % 3], "SP") for i in range(300)]
@@ -40,13 +60,15 @@ def test_large_files_are_shared_out_unless_a_record_spans_lines(spark, tmp_path)
     expected = {(a, b, c.replace('""', '"') or None, d) for a, b, c, d in rows}
     whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else these few rows are gathered in two tasks
     try:
         for name, more, found in [("plain", "", set()), ("spanning", 'x,1,"two\nlines",SP\n', {("x", "1", "two\nlines", "SP")})]:
             (tmp_path / name).write_text(text + more)
             read = read_delivery(spark, str(tmp_path / name), specs.SELLERS)
             assert {tuple(row) for row in read.collect()} == expected | found and read.count() == len(expected | found)
-            assert (read.rdd.getNumPartitions() > 5) == (name == "plain")
+            assert read.rdd.getNumPartitions() > 5
     finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
         spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
 
 

@@ -4,13 +4,15 @@ Quoting follows RFC 4180: a field holding a comma, quote or line break is quoted
 and inner quotes are doubled.  Nothing is trimmed or inferred, and an empty field
 is null.  Files read together must have equal headers; others are refused.
 
-Any table may hold a quoted line break.  A file that does is read by one task, because a part of it
-can't tell whether it starts inside quotes; all other files are shared out over several tasks.
+Any table may hold a quoted line break.  A part of such a file can't tell whether it starts inside
+quotes, so the quotes of all parts are counted first, and records that span lines are put together
+from them.  So large files are shared out over several tasks, whatever they hold.  Only files with
+quotes inside unquoted fields are read by one task each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.specs import TableSpec
@@ -27,21 +29,85 @@ READ_OPTIONS = {
 }
 
 
-def _may_span_lines(spark: SparkSession, path: str) -> bool:
-    """Whether a record may hold a line break: then the line where it starts has an odd number of quotes.
+#: A quote that neither opens nor closes a field and isn't doubled.
+_STRAY_QUOTE = r'[^",]"[^",\r]'
+_PART = ("path", "start")
+_LINKED_PART = "path string, start bigint, first_line bigint, n_odd bigint, returns boolean, inside int, ends_inside int, cut bigint, end bigint"
 
-    Files that one task reads anyway aren't searched.
-    """
-    lines = spark.read.text(path)
-    if lines.rdd.getNumPartitions() <= 1:  # known from the files' sizes; no job runs
-        return True
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """All lines with their file, the place where their part of it starts, and a number that grows inside a part."""
     n_quotes = F.length("value") - F.length(F.translate("value", '"', ""))
-    return not lines.where(n_quotes % 2 == 1).isEmpty()
+    return spark.read.text(path, lineSep="\n").select(
+        "value",
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"),
+        (n_quotes % 2).alias("odd"),
+    )
+
+
+def _linked_parts(parts: list[Row]) -> list[tuple]:
+    """Adds to each part whether it starts and ends inside quotes, and names for the records cut at its two ends.
+
+    A record that goes on in later parts is named after the part it starts in.
+    """
+    linked, path, returns, inside, cut = [], None, False, 0, None
+    for part in sorted(parts, key=lambda part: (part["path"], part["start"])):
+        if part["path"] != path:
+            path, returns, inside, cut = part["path"], part["header"].endswith("\r"), 0, None
+        ends_inside = (inside + part["n_odd"]) % 2
+        end = cut if inside and not part["n_odd"] else part["start"]  # the former: all of it is one record's middle
+        linked.append((path, part["start"], part["first_line"], part["n_odd"], returns, inside, ends_inside, cut, end))
+        inside, cut = ends_inside, end
+    return linked
+
+
+def _records(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """Every record but the headers, as one text each."""
+    so_far = Window.partitionBy(*_PART).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    known = lines.withColumn("seen", F.sum("odd").over(so_far)).join(F.broadcast(parts), [*_PART])
+    known = known.where((F.col("start") > 0) | (F.col("line") > F.col("first_line")))
+    value = F.when(F.col("returns"), F.regexp_replace("value", "\r$", "")).otherwise(F.col("value"))
+    before = F.col("inside") + F.col("seen") - F.col("odd")  # odd: the line starts inside quotes
+    alone = (before % 2 == 0) & (F.col("odd") == 0)
+    cut = F.when((F.col("inside") == 1) & (F.col("seen") == F.col("odd")), F.col("cut")).when(
+        (F.col("ends_inside") == 1) & (F.col("seen") == F.col("n_odd")), F.col("end")
+    )
+    pieces = known.where(~alone).select(
+        "path",
+        F.coalesce(cut, "start").alias("part"),
+        F.when(cut.isNull(), F.floor(before / 2)).alias("number"),  # of a record that lies inside its part
+        F.struct("start", "line", value.alias("value")).alias("piece"),
+    )
+    joined = F.array_join(F.sort_array(F.collect_list("piece"))["value"], "\n")
+    spanning = pieces.groupBy("path", "part", "number").agg(joined.alias("record")).select("record")
+    return known.where(alone).select(value.alias("record")).where("record != ''").union(spanning)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV with the header's column names, every column as text."""
-    return spark.read.options(**READ_OPTIONS, multiLine=_may_span_lines(spark, path)).csv(path)
+    by_file = spark.read.options(**READ_OPTIONS, multiLine=True)
+    lines = _numbered_lines(spark, path)
+    if lines.rdd.getNumPartitions() <= 1:  # known from the files' sizes; no job runs
+        return by_file.csv(path)
+    parts = lines.groupBy(*_PART).agg(
+        F.min("line").alias("first_line"),
+        F.sum("odd").alias("n_odd"),
+        F.min_by(F.when(F.col("start") == 0, F.col("value")), "line").alias("header"),
+        F.bool_or(F.col("value").rlike(_STRAY_QUOTE)).alias("stray"),
+    ).collect()  # one row per part
+    if not any(part["n_odd"] for part in parts):  # no record spans lines
+        return spark.read.options(**READ_OPTIONS).csv(path)
+    if all(part["start"] == 0 for part in parts):  # each file is one part already
+        return by_file.csv(path)
+    headers = {part["header"].rstrip("\r") for part in parts if part["start"] == 0}
+    if any(part["stray"] for part in parts) or len(headers) > 1 or any(not header or header.count('"') % 2 for header in headers):
+        return by_file.csv(path)
+    schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in by_file.csv(path).columns)
+    records = _records(lines, spark.createDataFrame(_linked_parts(parts), _LINKED_PART))
+    options = {name: value for name, value in READ_OPTIONS.items() if name not in ("header", "inferSchema", "enforceSchema")}
+    return records.select(F.from_csv("record", schema, options).alias("row")).select("row.*")
 
 
 def read_delivery(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
