@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.plans.pipeline import WarehouseStore, layer_steps
 from tidemark.sources.bronze import PARTITION_COLUMNS, append_batch, bronze_path
 from tidemark.sources.history import read_bronze
-from tidemark.sources.store import new_run_folder, read_table, table_exists
+from tidemark.sources.store import COMPRESSION, new_run_folder, read_table, table_exists
 from tidemark.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS, TableSpec
 
 #: The keys by which each table's rows are erased.
@@ -78,7 +78,7 @@ def _erase(spark: SparkSession, store: WarehouseStore, spec: TableSpec, kinds: t
     if touched:
         staging = new_run_folder(spark, f"erasure-{spec.name}")
         left = marked.where(F.col("batch_id").isin([row["batch_id"] for row in touched]) & ~F.col("gone")).drop("gone")
-        left.write.parquet(staging)
+        left.write.option("compression", COMPRESSION).parquet(staging)
         append_batch(spark.read.schema(rows.schema).parquet(staging), store.bronze, spec)
         for row in touched:
             if row["n"] == row["n_gone"]:  # a batch without rows is not among those written

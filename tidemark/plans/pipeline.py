@@ -38,7 +38,7 @@ from tidemark.sources.bronze import append_batch, ingest_batch
 from tidemark.sources.history import read_bronze, read_history
 from tidemark.sources.layout import write_by_month
 from tidemark.sources.quarantine import write_quarantine
-from tidemark.sources.store import read_table, table_exists, write_table
+from tidemark.sources.store import COMPRESSION, read_table, table_exists, write_table
 from tidemark.specs import ALL_TABLES, raw_table_name
 
 FACTS = ("fact_order_items", "fact_orders")
@@ -96,7 +96,7 @@ def store_silver_table(cleaned: CleanedTable, store: WarehouseStore) -> tuple[st
     doesn't count twice.
     """
     name = cleaned.spec.name
-    cleaned.table.sortWithinPartitions(*cleaned.spec.key).write.mode("overwrite").parquet(store.silver(name))
+    cleaned.table.sortWithinPartitions(*cleaned.spec.key).write.mode("overwrite").option("compression", COMPRESSION).parquet(store.silver(name))
     write_quarantine(cleaned.rejects, store.quarantine(name))
     spark = cleaned.source.sparkSession
     rows = (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.sources.csv import read_delivery
 from tidemark.sources.history import read_bronze
 from tidemark.sources.lineage import stamp
-from tidemark.sources.store import table_exists
+from tidemark.sources.store import COMPRESSION, table_exists
 from tidemark.specs import ALL_TABLES, TableSpec
 
 PARTITION_COLUMNS = ("ingestion_date", "batch_id")
@@ -32,6 +32,7 @@ def append_batch(df: DataFrame, bronze_root: str, spec: TableSpec) -> None:
         df.select(*spec.raw_schema.fieldNames())
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", COMPRESSION)
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(bronze_path(bronze_root, spec))
     )

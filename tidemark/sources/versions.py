@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources.store import COMPRESSION
+
 VERSION = "version"
 PRESENT = "__present"
 _AGE = "__age"
@@ -82,7 +84,7 @@ class VersionedStore:
         layout = [*table.partition_by, *table.sort_by]
         if table.partition_by:  # a few files per folder; adaptive execution splits large folders over several tasks
             changed = changed.hint("rebalance", *map(F.col, table.partition_by))
-        writer = changed.sortWithinPartitions(*layout).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = changed.sortWithinPartitions(*layout).write.mode("overwrite").options(partitionOverwriteMode="static", compression=COMPRESSION)
         if table.partition_by:
             writer = writer.partitionBy(*table.partition_by)
         writer.parquet(f"{self.root}/{table.name}/{VERSION}={self.last + 1}")
