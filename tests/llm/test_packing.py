@@ -33,6 +33,15 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(name):
         assert np.frombuffer(encode.ids(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
+def test_plain_words_are_encoded_without_being_split(name):
+    encode, split = Encoder(_file(name)), []
+    by_rule = encode.split
+    encode.split = lambda text: split.append(text) or by_rule(text)
+    encode.ids("a stone, stones. Été")
+    assert split == ["a"]  # only the first word, which has no space before it
+
+
 def test_an_unknown_tokenizer_encodes_whole_texts(tmp_path):
     from tokenizers import Tokenizer, models
 
