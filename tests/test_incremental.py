@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 from tidemark.plans.incremental import (
-    DAILY_SALES_TABLES, apply_batch, compact_daily_sales, merge_into_snapshot, read_daily_sales, read_rejects, read_snapshot,
+    DAILY_SALES_TABLES, apply_batch, compact_daily_sales, merge_into_snapshot, read_daily_sales, read_rejects, read_snapshot, silver_table,
 )
 from tidemark.plans.warehouse import Warehouse, build_mart
 from tidemark.sources.history import read_history
@@ -101,6 +101,19 @@ def _order(spark, order_id, status, bought, batch_id):
     return spark.createDataFrame([order], ORDERS.text_schema).selectExpr("*", *lineage)
 
 
+def test_rows_that_a_change_does_not_concern_are_not_shuffled(spark):
+    root = new_run_folder(spark, "concerned-orders")
+    for batch_id, status, order_ids in (("1", "created", "abc"), ("2", "shipped", "b")):
+        for order_id in order_ids:
+            merge_into_snapshot(spark, _order(spark, order_id, status, "2018-01-02 03:04:05", batch_id), ORDERS, root, f"{root}/quarantine")
+    store, table = VersionedStore(spark, root), silver_table(ORDERS)
+    store.write(table, store.current(table).where("order_id < 'c'"))
+    found = store.current(table, among=store.opened(table).select("order_id"))
+    assert sorted((row["order_id"], row["order_status"]) for row in found.collect()) == [("a", "created"), ("b", "shipped")]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Window") < plan.index("BroadcastHashJoin")  # the join comes first, below the window
+
+
 def test_order_that_changes_its_day_leaves_the_old_one_after_a_failure(spark, monkeypatch):
     root = new_run_folder(spark, "moved-order")
     upsert = OrdersUpsert(root, with_daily_counts=True)

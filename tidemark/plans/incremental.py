@@ -15,6 +15,7 @@ the same snapshot as cleaning the whole history at once.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,9 +97,14 @@ _ORDER_PLACE = T.StructType(
         T.StructField("day", T.DateType()),
     ]
 )
-#: Orders that a batch concerns, and the month and day each had before it.
+#: Orders that a batch concerns; the month and day each had before it, and in rows of their own, the customers they name.
 _AFFECTED = VersionedTable("changes/affected_orders", T.StructType(_ORDER_PLACE.fields[:1]), newest_version("order_id"), ("order_id",))
-_FORMER = VersionedTable("changes/former_places", _ORDER_PLACE, newest_version("order_id"), ("order_id",))
+_FORMER = VersionedTable(
+    "changes/former_places",
+    T.StructType([*_ORDER_PLACE.fields, T.StructField("customer_id", T.StringType())]),
+    newest_version("order_id"),
+    ("order_id",),
+)
 _DAYS = VersionedTable("changes/affected_days", T.StructType(_ORDER_PLACE.fields[2:]), newest_version("day"), ("day",))
 
 
@@ -157,18 +163,12 @@ def read_snapshot(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
 
 
 def _facts_for(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame,
-    affected: DataFrame,
+    orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Fact rows (orders, items) of the affected orders, built from current silver."""
-    def only(df: DataFrame) -> DataFrame:
-        return df.join(affected, "order_id", "left_semi")
-
-    enriched = orders_enriched(only(orders), customers)
-    reviews_dim = conform(dim_reviews(only(reviews)), "dim_reviews")
-    order_fact = fact_orders(enriched, payments_per_order(only(payments)), reviews_dim)
-    item_fact = fact_order_items(only(items), enriched)
-    return order_fact, item_fact
+    """Fact rows (orders, items) built from current silver rows."""
+    enriched = orders_enriched(orders, customers)
+    reviews_dim = conform(dim_reviews(reviews), "dim_reviews")
+    return fact_orders(enriched, payments_per_order(payments), reviews_dim), fact_order_items(items, enriched)
 
 
 def _in_months(days: DataFrame) -> Column:
@@ -203,20 +203,30 @@ def apply_batch(spark: SparkSession, root: str, batch_tables: Mapping[str, DataF
     for spec in DAILY_SALES_TABLES:
         _add_batch(store, batch_tables[spec.name], spec, f"{store.root}/quarantine/{spec.name}")
     changed = {spec.name: store.opened(silver_table(spec)) for spec in DAILY_SALES_TABLES}
-    silver = {spec.name: store.current(silver_table(spec), with_open=True) for spec in DAILY_SALES_TABLES}
 
-    affected = silver["orders"].join(changed["customers"], "customer_id", "left_semi").select("order_id")
-    for name in ("orders", "order_items", "payments", "reviews"):
-        affected = affected.unionByName(changed[name].select("order_id"))
+    affected = reduce(DataFrame.union, (changed[name].select("order_id") for name in ("orders", "order_items", "payments", "reviews")))
+    if store.last:  # an order also counts as a customer's if only a former version names the customer
+        buyers = changed["customers"].select("customer_id")
+        affected = affected.union(store.history(silver_table(ORDERS)).join(buyers, "customer_id", "left_semi").select("order_id"))
     store.write(_AFFECTED, affected.where(F.col("order_id").isNotNull()).distinct())
     affected = store.opened(_AFFECTED)
 
     day = F.to_date("order_purchase_timestamp").alias("day")
-    former = store.current(FACT_ORDERS).join(affected, "order_id", "left_semi")
-    store.write(_FORMER, former.select("order_id", MONTH_COLUMN, day))
-    former = store.opened(_FORMER)
-
-    new_orders, new_items = _facts_for(*(silver[spec.name] for spec in DAILY_SALES_TABLES), affected)
+    no_customer = F.lit(None).cast("string").alias("customer_id")
+    former = store.current(FACT_ORDERS, among=affected).select("order_id", MONTH_COLUMN, day, no_customer)
+    if store.last:
+        named = store.history(silver_table(ORDERS), with_open=True).join(affected, "order_id", "left_semi").select("customer_id")
+        former = former.unionByName(named.where("customer_id IS NOT NULL").distinct(), allowMissingColumns=True)
+    store.write(_FORMER, former)
+    former = store.opened(_FORMER).where("order_id IS NOT NULL")
+    named = store.opened(_FORMER).where("customer_id IS NOT NULL").select("customer_id")
+
+    def concerned(spec: TableSpec) -> DataFrame:
+        """Current rows that facts of the affected orders are made of; a first batch affects all."""
+        among = (named if spec is CUSTOMERS else affected) if store.last else None
+        return store.current(silver_table(spec), with_open=True, among=among)
+
+    new_orders, new_items = _facts_for(*map(concerned, DAILY_SALES_TABLES))
     for fact, rows in ((FACT_ORDERS, new_orders), (FACT_ITEMS, new_items)):
         store.write(fact, with_purchase_month(rows), gone=former.select("order_id", MONTH_COLUMN))
 

@@ -73,7 +73,7 @@ class VersionedStore:
         return found["first"] or 1, found["last"] or 0
 
     def write(self, table: VersionedTable, rows: DataFrame, gone: DataFrame | None = None) -> None:
-        """Write a table's changed rows to the open version.
+        """Write a table's changed rows, already resolved among themselves, to the open version.
 
         ``gone`` holds keys whose earlier rows no longer count.  Keys that have new rows may be
         among them.
@@ -99,18 +99,30 @@ class VersionedStore:
 
     def opened(self, table: VersionedTable) -> DataFrame:
         """The rows written to the open version so far."""
-        rows = self._read(table, self.last + 1, self.last + 1)
+        schema = T.StructType([*table.schema.fields, T.StructField(PRESENT, T.BooleanType())])
+        # Read by its own folder, Spark knows how small a version is, and joins with it without shuffling the other side.
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{table.name}/{VERSION}={self.last + 1}")
         return rows.where(PRESENT).select(*table.schema.fieldNames())
 
-    def current(self, table: VersionedTable, with_open: bool = False, where: Column | None = None) -> DataFrame:
+    def history(self, table: VersionedTable, with_open: bool = False) -> DataFrame:
+        """A table's rows in all versions that readers need, so also some that are no longer current."""
+        return self._read(table, self.first, self.last + with_open).where(PRESENT).select(*table.schema.fieldNames())
+
+    def current(
+        self, table: VersionedTable, with_open: bool = False, where: Column | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
         """A table's current rows, on request with the open version.
 
-        ``where`` is applied before versions are resolved, so it may use key columns only.
+        ``where``, and ``among``, which lists the values wanted, are applied before versions are
+        resolved, so they may use key columns only.  Then no other rows are shuffled.
         """
         rows = self._read(table, self.first, self.last + with_open)
         if where is not None:
             rows = rows.where(where)
-        return table.resolve(rows).select(*table.schema.fieldNames())
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        one_version = self.first == self.last + with_open  # its rows were resolved before they were written
+        return (rows.where(PRESENT) if one_version else table.resolve(rows)).select(*table.schema.fieldNames())
 
     def commit(self, whole: bool = False) -> None:
         """Make the open version visible; ``whole`` says that it holds every current row of every table."""
