@@ -84,3 +84,14 @@ def test_distinct_buyers_shuffle_on_group_and_value_first(spark, data_dir):
     # Two-phase distinct aggregation: a hot city is spread over its buyers first.
     text = plan(lazy(spark, f"{data_dir}/sf0.001", "mart_city_metrics"))
     assert "Expand" in text or text.count("HashAggregate") >= 4
+
+
+def test_stored_facts_share_the_orders_with_buyers(spark, data_dir):
+    # Joined once for both facts; neither shuffles the orders again.
+    with Warehouse.from_history_files(spark, f"{data_dir}/sf0.001").star.shared() as star:
+        assert all("InMemoryTableScan" in plan(star.table(name)) for name in ("fact_orders", "fact_order_items"))
+
+
+def test_buyer_metrics_do_not_multiply_items(spark, data_dir):
+    # Several distinct counts at once would shuffle each item once per count.
+    assert "Expand" not in plan(lazy(spark, f"{data_dir}/sf0.001", "mart_customer_metrics"))

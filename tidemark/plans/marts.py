@@ -138,24 +138,42 @@ def product_metrics(fact_items: DataFrame, product_reviews: DataFrame, product_d
 
 def customer_metrics(fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame:
     """Per buyer person: orders, spend, purchase span, score, items and seller variety."""
-    per_person = fact_orders.groupBy("customer_unique_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("payment_value").alias("total_spent"),
-        F.avg("payment_value").alias("avg_order_value"),
-        F.min("order_purchase_timestamp").alias("first_purchase_date"),
-        F.max("order_purchase_timestamp").alias("last_purchase_date"),
-        F.avg("review_score").alias("avg_review_score"),
+    # An order's sellers become one row each; the first of them carries the order and its items.
+    baskets = fact_items.groupBy("customer_unique_id", "order_id").agg(
+        F.count("order_item_id").alias("n_items"), F.collect_set("seller_id").alias("sellers")
     )
-    # Sum over orders of distinct sellers = distinct (order, seller) pairs, so the
-    # mean sellers per order needs no order-level intermediate table.
-    baskets = fact_items.groupBy(F.col("customer_unique_id").alias("person")).agg(
-        F.count("order_item_id").alias("total_items"),
-        F.count_distinct("order_id").alias("orders_with_items"),
-        F.count_distinct("seller_id").alias("total_sellers"),
-        F.count_distinct("order_id", "seller_id").alias("order_sellers"),
+    first = F.coalesce(F.col("at"), F.lit(0)) == 0
+    sellers = (
+        baskets.select("customer_unique_id", "order_id", "n_items", F.posexplode_outer("sellers").alias("at", "seller_id"))
+        .groupBy("customer_unique_id", "seller_id")
+        .agg(
+            F.sum(F.when(first, F.col("n_items"))).alias("n_items"),
+            F.count(F.when(first, F.col("order_id"))).alias("n_baskets"),
+            F.count(F.when(F.col("seller_id").isNotNull(), F.col("order_id"))).alias("n_order_sellers"),
+        )
+    )
+    orders = fact_orders.select(
+        "customer_unique_id", F.lit(1).alias("n_orders"), "payment_value", "order_purchase_timestamp", "review_score"
+    )
+    # Both sides are combined by a union, so a person's rows are shuffled once.
+    per_person = (
+        orders.unionByName(sellers, allowMissingColumns=True)
+        .groupBy("customer_unique_id")
+        .agg(
+            F.count("n_orders").alias("total_orders"),
+            F.sum("payment_value").alias("total_spent"),
+            F.avg("payment_value").alias("avg_order_value"),
+            F.min("order_purchase_timestamp").alias("first_purchase_date"),
+            F.max("order_purchase_timestamp").alias("last_purchase_date"),
+            F.avg("review_score").alias("avg_review_score"),
+            F.sum("n_items").alias("total_items"),
+            F.sum("n_baskets").alias("n_baskets"),
+            F.count("seller_id").alias("total_sellers"),
+            F.sum("n_order_sellers").alias("n_order_sellers"),
+        )
+        .where("total_orders > 0")
     )
-    joined = per_person.join(baskets, per_person["customer_unique_id"].eqNullSafe(baskets["person"]), "left")
-    return joined.select(
+    return per_person.select(
         "customer_unique_id",
         "total_orders",
         "total_spent",
@@ -165,9 +183,9 @@ def customer_metrics(fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame
         F.datediff(F.to_date("last_purchase_date"), F.to_date("first_purchase_date")).alias("lifetime_days"),
         "avg_review_score",
         F.coalesce(F.col("total_items"), F.lit(0)).cast("bigint").alias("total_items"),
-        F.coalesce(F.col("total_items") / F.col("orders_with_items"), F.lit(0.0)).alias("items_per_order"),
-        F.coalesce(F.col("total_sellers"), F.lit(0)).cast("bigint").alias("total_sellers"),
-        F.coalesce(F.col("order_sellers") / F.col("orders_with_items"), F.lit(0.0)).alias("sellers_per_order"),
+        F.coalesce(F.col("total_items") / F.col("n_baskets"), F.lit(0.0)).alias("items_per_order"),
+        "total_sellers",
+        F.coalesce(F.col("n_order_sellers") / F.col("n_baskets"), F.lit(0.0)).alias("sellers_per_order"),
     )
 
 

@@ -38,10 +38,12 @@ from tidemark.sources.bronze import append_batch, ingest_batch
 from tidemark.sources.history import read_bronze, read_history
 from tidemark.sources.layout import write_by_month
 from tidemark.sources.quarantine import write_quarantine
-from tidemark.sources.store import COMPRESSION, read_table, table_exists, write_table
+from tidemark.sources.store import COMPRESSION, computed_once, partitioned_by, read_table, table_exists, write_table
 from tidemark.specs import ALL_TABLES, raw_table_name
 
 FACTS = ("fact_order_items", "fact_orders")
+#: Columns of the item fact that no mart reads.
+UNUSED_BY_MARTS = ("customer_city", "customer_state", "freight_value")
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -128,11 +130,12 @@ def stored_silver(spark: SparkSession, store: WarehouseStore) -> Callable[[str],
 
 def store_star(star: Star, store: WarehouseStore) -> None:
     """Replace every star table: dimensions first, then the item fact, then the order fact."""
-    for name in STAR_LOAD_ORDER:
-        if name in FACTS:
-            write_by_month(star.table(name), store.star(name), STAR_KEYS[name])
-        else:
-            write_table(star.table(name), store.star(name), sort_by=STAR_KEYS[name])
+    with star.shared() as whole:
+        for name in STAR_LOAD_ORDER:
+            if name in FACTS:
+                write_by_month(whole.table(name), store.star(name), STAR_KEYS[name])
+            else:
+                write_table(whole.table(name), store.star(name), sort_by=STAR_KEYS[name])
 
 
 def store_star_table(spark: SparkSession, star: Star, name: str, store: WarehouseStore) -> DataFrame:
@@ -156,9 +159,15 @@ def stored_star(spark: SparkSession, store: WarehouseStore) -> Star:
 
 
 def store_marts(star: Star, store: WarehouseStore) -> None:
-    """Recompute every mart over the whole star and replace its stored table."""
-    for name in MART_NAMES:
-        write_table(build_mart(star, name), store.mart(name), sort_by=MART_KEYS[name])
+    """Recompute every mart over the whole star and replace its stored table.
+
+    Most marts look at the items of each order, so items are shuffled by order once for all of them.
+    """
+    items = partitioned_by(star.fact_order_items.drop(*UNUSED_BY_MARTS), "order_id")
+    by_order = Star(lambda name: items if name == "fact_order_items" else star.table(name))
+    with computed_once(items):
+        for name in MART_NAMES:
+            write_table(build_mart(by_order, name), store.mart(name), sort_by=MART_KEYS[name])
 
 
 def table_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

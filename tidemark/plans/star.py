@@ -11,13 +11,15 @@ execution picks the strategy at run time and splits skewed partitions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.expressions import calendar_days
+from tidemark.sources.store import computed_once, partitioned_by
 
 # Column order and types of every star table, as the warehouse stores them.
 STAR_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
@@ -85,6 +87,15 @@ STAR_LOAD_ORDER = (
     "fact_orders",
 )
 
+# What both facts take from an enriched order.
+ORDER_SIDE = (
+    "order_id",
+    "order_purchase_timestamp",
+    "order_status",
+    "customer_unique_id",
+    "customer_city",
+    "customer_state",
+)
 
 _TYPES = {
     "string": T.StringType(),
@@ -157,15 +168,7 @@ def orders_enriched(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def fact_order_items(items: DataFrame, enriched: DataFrame) -> DataFrame:
     """Item-grain fact: each item with its order's time, status and buyer; orphans drop."""
-    order_side = enriched.select(
-        "order_id",
-        "order_purchase_timestamp",
-        "order_status",
-        "customer_unique_id",
-        "customer_city",
-        "customer_state",
-    )
-    return conform(items.join(order_side, "order_id", "inner"), "fact_order_items")
+    return conform(items.join(enriched.select(*ORDER_SIDE), "order_id", "inner"), "fact_order_items")
 
 
 def fact_orders(enriched: DataFrame, paid: DataFrame, reviews_dim: DataFrame) -> DataFrame:
@@ -180,11 +183,15 @@ class Star:
     ``source(name)`` produces one table.  Building lazily matters for latency:
     PySpark analyzes every transformation eagerly, so constructing all eight plans
     to use one of them would cost driver time for nothing.
+
+    Whoever uses all tables takes them from ``with star.shared() as whole``: there, what
+    several of them are built from is computed once.
     """
 
-    def __init__(self, source: Callable[[str], DataFrame]):
+    def __init__(self, source: Callable[[str], DataFrame], shared: Callable[[], AbstractContextManager[Star]] | None = None):
         self._source = source
         self._tables: dict[str, DataFrame] = {}
+        self.shared = shared or (lambda: nullcontext(self))
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -204,8 +211,11 @@ class Star:
     fact_orders = property(lambda self: self.table("fact_orders"))
 
 
-def build_star(silver: Callable[[str], DataFrame]) -> Star:
-    """The star over silver tables; ``silver(name)`` returns one silver table."""
+def build_star(silver: Callable[[str], DataFrame], unstored: tuple[str, ...] = ()) -> Star:
+    """The star over silver tables; ``silver(name)`` returns one silver table.
+
+    ``unstored`` names silver tables that several star tables read and that are computed at each reading.
+    """
     enriched: dict[str, DataFrame] = {}
 
     def orders_with_buyers() -> DataFrame:
@@ -213,6 +223,21 @@ def build_star(silver: Callable[[str], DataFrame]) -> Star:
             enriched["orders"] = orders_enriched(silver("orders"), silver("customers"))
         return enriched["orders"]
 
+    @contextmanager
+    def shared() -> Iterator[Star]:
+        with computed_once(*(silver(name) for name in unstored)):
+            by_order = partitioned_by(orders_with_buyers().select(*ORDER_SIDE), "order_id")
+            with computed_once(by_order):
+                yield _star_over(silver, lambda: by_order)
+
+    return _star_over(silver, orders_with_buyers, shared)
+
+
+def _star_over(
+    silver: Callable[[str], DataFrame],
+    orders_with_buyers: Callable[[], DataFrame],
+    shared: Callable[[], AbstractContextManager[Star]] | None = None,
+) -> Star:
     def build(name: str) -> DataFrame:
         if name == "dim_customer":
             return conform(dim_customer(silver("customers")), name)
@@ -232,5 +257,5 @@ def build_star(silver: Callable[[str], DataFrame]) -> Star:
             return fact_orders(orders_with_buyers(), payments_per_order(silver("payments")), star.dim_reviews)
         raise KeyError(name)
 
-    star = Star(build)
+    star = Star(build, shared)
     return star

@@ -51,7 +51,7 @@ class Warehouse:
     @property
     def star(self) -> Star:
         if self._star is None:
-            self._star = build_star(self.silver)
+            self._star = build_star(self.silver, unstored=("orders", "customers", "reviews"))
         return self._star
 
 
