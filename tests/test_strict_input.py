@@ -53,6 +53,21 @@ def test_records_cut_between_tasks_are_put_together(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
 
 
+def test_records_cut_between_blocks_of_lines_are_put_together(spark, tmp_path, monkeypatch):
+    """Made-up rows; each part of the file is cut into blocks of four lines."""
+    monkeypatch.setattr("tidemark.sources.csv._BLOCK_BITS", 2)
+    rows = [(f"s{i}", "\n".join(map(str, range(i % 11))) or None, None, "SP") for i in range(300)]
+    body = "".join(f'{a},"{b}",,{d}\n' if b else f"{a},,,{d}\n" for a, b, _, d in rows)
+    (tmp_path / "rows.csv").write_text(",".join(specs.SELLERS.source_columns) + "\n" + body)
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        read = read_delivery(spark, f"{tmp_path}/rows.csv", specs.SELLERS)
+        assert sorted(map(tuple, read.collect()), key=str) == sorted(rows, key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+
+
 def test_large_files_are_shared_out_unless_a_record_spans_lines(spark, tmp_path):
     columns = specs.SELLERS.source_columns
     rows = [(f"s{i}", "01000", ('say ""hi"", then go', "são paulo", "")[i % 3], "SP") for i in range(300)]

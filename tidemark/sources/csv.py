@@ -31,43 +31,54 @@ READ_OPTIONS = {
 
 #: A quote that neither opens nor closes a field and isn't doubled.
 _STRAY_QUOTE = r'[^",]"[^",\r]'
-_PART = ("path", "start")
-_LINKED_PART = "path string, start bigint, first_line bigint, n_odd bigint, returns boolean, inside int, ends_inside int, cut bigint, end bigint"
+#: Parts are cut into blocks of 2^16 lines, so that no task gets much more than others when they are shuffled.
+_BLOCK_BITS = 16
+_BLOCK = ("path", "start", "block")
+_LINKED_BLOCK = (
+    "path string, start bigint, block bigint, first_line bigint, n_odd bigint, headed boolean, returns boolean, "
+    "inside int, ends_inside int, cut bigint, end bigint"
+)
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines with their file, the place where their part of it starts, and a number that grows inside a part."""
+    """All lines with their file, the place where their part of it starts, their block, and a number that grows inside a part."""
     n_quotes = F.length("value") - F.length(F.translate("value", '"', ""))
-    return spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.text(path, lineSep="\n").select(
         "value",
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("line"),
         (n_quotes % 2).alias("odd"),
     )
+    return lines.withColumn("block", F.shiftright("line", _BLOCK_BITS))
 
 
-def _linked_parts(parts: list[Row]) -> list[tuple]:
-    """Adds to each part whether it starts and ends inside quotes, and names for the records cut at its two ends.
+def _in_order(blocks: list[Row]) -> list[Row]:
+    return sorted(blocks, key=lambda block: (block["path"], block["start"], block["block"]))
 
-    A record that goes on in later parts is named after the part it starts in.
+
+def _linked_blocks(blocks: list[Row]) -> list[tuple]:
+    """Adds to each block whether it starts and ends inside quotes, and names for the records cut at its two ends.
+
+    A record that goes on in later blocks is named after the first line of the block it starts in.
     """
     linked, path, returns, inside, cut = [], None, False, 0, None
-    for part in sorted(parts, key=lambda part: (part["path"], part["start"])):
-        if part["path"] != path:
-            path, returns, inside, cut = part["path"], part["header"].endswith("\r"), 0, None
-        ends_inside = (inside + part["n_odd"]) % 2
-        end = cut if inside and not part["n_odd"] else part["start"]  # the former: all of it is one record's middle
-        linked.append((path, part["start"], part["first_line"], part["n_odd"], returns, inside, ends_inside, cut, end))
+    for block in _in_order(blocks):
+        headed = block["path"] != path
+        if headed:
+            path, returns, inside, cut = block["path"], block["header"].endswith("\r"), 0, None
+        ends_inside = (inside + block["n_odd"]) % 2
+        end = cut if inside and not block["n_odd"] else block["first_line"]  # the former: all of it is one record's middle
+        linked.append((*(block[c] for c in (*_BLOCK, "first_line", "n_odd")), headed, returns, inside, ends_inside, cut, end))
         inside, cut = ends_inside, end
     return linked
 
 
-def _records(lines: DataFrame, parts: DataFrame) -> DataFrame:
+def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """Every record but the headers, as one text each."""
-    so_far = Window.partitionBy(*_PART).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    known = lines.withColumn("seen", F.sum("odd").over(so_far)).join(F.broadcast(parts), [*_PART])
-    known = known.where((F.col("start") > 0) | (F.col("line") > F.col("first_line")))
+    so_far = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    known = lines.withColumn("seen", F.sum("odd").over(so_far)).join(F.broadcast(blocks), [*_BLOCK])
+    known = known.where(~F.col("headed") | (F.col("line") > F.col("first_line")))
     value = F.when(F.col("returns"), F.regexp_replace("value", "\r$", "")).otherwise(F.col("value"))
     before = F.col("inside") + F.col("seen") - F.col("odd")  # odd: the line starts inside quotes
     alone = (before % 2 == 0) & (F.col("odd") == 0)
@@ -76,12 +87,12 @@ def _records(lines: DataFrame, parts: DataFrame) -> DataFrame:
     )
     pieces = known.where(~alone).select(
         "path",
-        F.coalesce(cut, "start").alias("part"),
-        F.when(cut.isNull(), F.floor(before / 2)).alias("number"),  # of a record that lies inside its part
+        F.coalesce(cut, "first_line").alias("block"),
+        F.when(cut.isNull(), F.floor(before / 2)).alias("number"),  # of a record that lies inside its block
         F.struct("start", "line", value.alias("value")).alias("piece"),
     )
     joined = F.array_join(F.sort_array(F.collect_list("piece"))["value"], "\n")
-    spanning = pieces.groupBy("path", "part", "number").agg(joined.alias("record")).select("record")
+    spanning = pieces.groupBy("path", "block", "number").agg(joined.alias("record")).select("record")
     return known.where(alone).select(value.alias("record")).where("record != ''").union(spanning)
 
 
@@ -91,21 +102,21 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     lines = _numbered_lines(spark, path)
     if lines.rdd.getNumPartitions() <= 1:  # known from the files' sizes; no job runs
         return by_file.csv(path)
-    parts = lines.groupBy(*_PART).agg(
+    blocks = lines.groupBy(*_BLOCK).agg(
         F.min("line").alias("first_line"),
         F.sum("odd").alias("n_odd"),
         F.min_by(F.when(F.col("start") == 0, F.col("value")), "line").alias("header"),
         F.bool_or(F.col("value").rlike(_STRAY_QUOTE)).alias("stray"),
-    ).collect()  # one row per part
-    if not any(part["n_odd"] for part in parts):  # no record spans lines
+    ).collect()  # one row per block
+    if not any(block["n_odd"] for block in blocks):  # no record spans lines
         return spark.read.options(**READ_OPTIONS).csv(path)
-    if all(part["start"] == 0 for part in parts):  # each file is one part already
+    if all(block["start"] == 0 for block in blocks):  # each file is one part already
         return by_file.csv(path)
-    headers = {part["header"].rstrip("\r") for part in parts if part["start"] == 0}
-    if any(part["stray"] for part in parts) or len(headers) > 1 or any(not header or header.count('"') % 2 for header in headers):
+    headers = {block["header"].rstrip("\r") for block in {block["path"]: block for block in reversed(_in_order(blocks))}.values()}
+    if any(block["stray"] for block in blocks) or len(headers) > 1 or any(not header or header.count('"') % 2 for header in headers):
         return by_file.csv(path)
     schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in by_file.csv(path).columns)
-    records = _records(lines, spark.createDataFrame(_linked_parts(parts), _LINKED_PART))
+    records = _records(lines, spark.createDataFrame(_linked_blocks(blocks), _LINKED_BLOCK))
     options = {name: value for name, value in READ_OPTIONS.items() if name not in ("header", "inferSchema", "enforceSchema")}
     return records.select(F.from_csv("record", schema, options).alias("row")).select("row.*")
 
